@@ -82,16 +82,20 @@ def publisher_lookup(books_metadata: DataFrame, publisher_metadata: DataFrame) -
     ).select("isbn", "publisher", "publisher_country", "language")
 
 
-def isbn_facts(books_metadata: DataFrame, publisher_metadata: DataFrame) -> DataFrame:
-    """One (country, language) per non-NULL ISBN: the smallest country, then language."""
-    pairs = publisher_lookup(books_metadata.where(F.col("isbn").isNotNull()), publisher_metadata)
+def facts_from_lookup(pairs: DataFrame) -> DataFrame:
+    """One (country, language) per non-NULL ISBN of lookup rows: the smallest country, then language."""
     return keep_first(
-        pairs.select("isbn", "publisher_country", "language"),
+        pairs.where(F.col("isbn").isNotNull()).select("isbn", "publisher_country", "language"),
         ["isbn"],
         asc("publisher_country", "language"),
     )
 
 
+def isbn_facts(books_metadata: DataFrame, publisher_metadata: DataFrame) -> DataFrame:
+    """ISBN facts from the two SQL source tables (lookup join, then one row per ISBN)."""
+    return facts_from_lookup(publisher_lookup(books_metadata.where(F.col("isbn").isNotNull()), publisher_metadata))
+
+
 def enrich_and_project(books: DataFrame, facts: DataFrame) -> DataFrame:
     """Join cleaned books to their ISBN facts and widen to the curated schema."""
     enriched = books.join(facts, "isbn", "left")
@@ -114,10 +118,17 @@ def curate_books(
     as_of: dt.date | None = None,
 ) -> DataFrame:
     """The curated books table; ``as_of`` rebuilds it from snapshots up to that day."""
+    return curate_books_with_facts(raw, isbn_facts(books_metadata, publisher_metadata), run_date, as_of)
+
+
+def curate_books_with_facts(
+    raw: DataFrame, facts: DataFrame, run_date: dt.date, as_of: dt.date | None = None
+) -> DataFrame:
+    """Curated books from raw CSV rows and per-ISBN facts."""
     if as_of is not None:
         raw = raw.where(F.col("ingestion_date") <= F.lit(as_of))
     books = one_row_per_isbn(clean_rows(raw, max_year_for(run_date)))
-    return enrich_and_project(books, isbn_facts(books_metadata, publisher_metadata))
+    return enrich_and_project(books, facts)
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
