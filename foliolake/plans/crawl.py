@@ -155,12 +155,37 @@ def build_records(items: DataFrame) -> DataFrame:
     )
 
 
+def parse_listing(usable_pages: DataFrame) -> DataFrame:
+    """Typed items (with crawl_date, site_id and failure reason) of usable listing pages."""
+    listing = usable_pages.where(F.col("url").rlike(LISTING_URL))
+    items = typed_items(extract_listing_items(listing))
+    return items.join(listing.select("page_id", "crawl_date", "site_id"), "page_id")
+
+
+def parse_detail(usable_pages: DataFrame) -> DataFrame:
+    """Parsed fields of usable detail pages, with the attribute map."""
+    detail = usable_pages.where(F.col("url").rlike(DETAIL_URL))
+    return extract_detail_fields(detail).withColumn("attrs", F.map_from_entries("attributes"))
+
+
 class Crawl:
     """Lazily built frames over one stored crawl (sites and fetched pages)."""
 
-    def __init__(self, sites: DataFrame, pages: DataFrame):
+    def __init__(
+        self,
+        sites: DataFrame,
+        pages: DataFrame,
+        listing_items: DataFrame | None = None,
+        detail_fields: DataFrame | None = None,
+    ):
+        """``listing_items``/``detail_fields`` may be given already parsed (see ``parse_pages``);
+        ``pages`` then needs no HTML, only a non-NULL marker where a body exists."""
         self.sites = sites
         self.pages = pages
+        if listing_items is not None:
+            self.__dict__["listing_items"] = listing_items
+        if detail_fields is not None:
+            self.__dict__["detail_fields"] = detail_fields
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> Crawl:
@@ -182,17 +207,12 @@ class Crawl:
     @cached_property
     def listing_items(self) -> DataFrame:
         """Typed items of every usable listing page, failures included (see ``reason``)."""
-        listing = self.usable_pages.where(F.col("url").rlike(LISTING_URL))
-        items = typed_items(extract_listing_items(listing))
-        meta = listing.select("page_id", "crawl_date", "site_id")
-        return items.join(meta, "page_id")
+        return parse_listing(self.usable_pages)
 
     @cached_property
     def detail_fields(self) -> DataFrame:
         """Parsed fields of every usable detail page, with the attribute map."""
-        detail = self.usable_pages.where(F.col("url").rlike(DETAIL_URL))
-        fields = extract_detail_fields(detail)
-        return fields.withColumn("attrs", F.map_from_entries("attributes"))
+        return parse_detail(self.usable_pages)
 
     def items_with_detail(self, items: DataFrame) -> DataFrame:
         """Items (with crawl_date) plus the chosen detail page id on the same day."""
