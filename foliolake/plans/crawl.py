@@ -620,3 +620,11 @@ LEFT JOIN pick n ON n.url = p.url AND n.crawl_date = p.crawl_date
 LEFT JOIN pick o ON o.url = p.url AND o.crawl_date = p.prev_date
 WHERE n.html IS NOT NULL OR o.html IS NOT NULL
 """
+
+
+def page_fetch(spark: SparkSession, tables_dir: str, timeout: float = 20.0, on_error: str = "quarantine") -> DataFrame:
+    """Fetch every shop's listing URLs over HTTP and return status, body and error per URL."""
+    from foliolake.sources.http import fetch_pages
+
+    urls = listing_urls(read_table(spark, tables_dir, "catalog_sites"))
+    return fetch_pages(urls, timeout=timeout, on_error=on_error)
