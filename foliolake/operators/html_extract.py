@@ -80,7 +80,18 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _input(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", "html")
+    """The parse input; spread over the cluster when the scan yields too few splits.
+
+    Parsing is CPU-bound Python, so a scan with fewer partitions than task
+    slots (one large file, one row group) is redistributed round-robin
+    first; scans that are already wide are parsed where they are read.
+    """
+    spark = pages.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    cols = pages.select("page_id", "url", "html")
+    if cols.rdd.getNumPartitions() < slots:
+        cols = cols.repartition(slots * 2)
+    return cols
 
 
 def extract_listing_items(pages: DataFrame) -> DataFrame:

@@ -60,3 +60,59 @@ def read_sql(
 def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace ``table`` with the rows of ``df``."""
     df.write.mode("overwrite").jdbc(url, table, properties=_props(url, properties))
+
+
+class SqlSource:
+    """A SQL database holding books_metadata and publisher_metadata."""
+
+    def lookup_rows(self, spark: SparkSession) -> DataFrame:
+        """The lookup join (books LEFT JOIN publishers on publisher), run by the database."""
+        raise NotImplementedError
+
+    def read_table(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        raise NotImplementedError
+
+    def replace_table(self, df: DataFrame, table: str) -> None:
+        raise NotImplementedError
+
+
+class JdbcSource(SqlSource):
+    """A server database reached over JDBC."""
+
+    def __init__(self, url: str, properties: dict[str, str] | None = None):
+        self.url = url
+        self.properties = properties
+
+    def lookup_rows(self, spark: SparkSession) -> DataFrame:
+        return read_sql(spark, self.url, PUBLISHER_LOOKUP_QUERY, properties=self.properties)
+
+    def read_table(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        cols = ", ".join(f'{text(chr(34) + c.split()[0] + chr(34))} AS "{c.split()[0]}"' for c in schema.split(","))
+        return read_sql(spark, self.url, f"SELECT {cols} FROM {table}", predicates=["1 = 1"], properties=self.properties)
+
+    def replace_table(self, df: DataFrame, table: str) -> None:
+        replace_table(df, self.url, table, self.properties)
+
+
+class SQLiteSource(SqlSource):
+    """A SQLite database file on storage every executor can reach."""
+
+    def __init__(self, path: str, partitions: int = 8):
+        self.path = path
+        self.partitions = partitions
+
+    def lookup_rows(self, spark: SparkSession) -> DataFrame:
+        from foliolake.sources.sqlite import PUBLISHER_LOOKUP_SQLITE, read_sqlite
+
+        schema = "isbn string, publisher string, publisher_country string, language string"
+        return read_sqlite(spark, self.path, PUBLISHER_LOOKUP_SQLITE, "books_metadata", schema, self.partitions)
+
+    def read_table(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        from foliolake.sources.sqlite import read_sqlite_table
+
+        return read_sqlite_table(spark, self.path, table, schema, self.partitions)
+
+    def replace_table(self, df: DataFrame, table: str) -> None:
+        from foliolake.sources.sqlite import replace_sqlite_table
+
+        replace_sqlite_table(df, self.path, table)

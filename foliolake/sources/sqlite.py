@@ -1,0 +1,187 @@
+"""A Spark data source for SQLite database files (the catalogue's SQL source).
+
+Reads are split into ranges of the driving table's ``rowid``, one partition
+each, so several tasks read (and the database runs its own joins for) one
+query at once. Writes replace a table atomically: every task inserts its
+rows into a staging table, and the job commit swaps the staging table in
+with one SQLite transaction; an aborted job drops the staging table. The
+database file must be on storage every executor can reach.
+
+Usage::
+
+    register(spark)
+    spark.read.format("sqlite").options(path=db, query=sql, driving_table="t",
+                                         schema="a string, b string").load()
+    df.write.format("sqlite").mode("overwrite").options(path=db, table="t").save()
+"""
+
+from __future__ import annotations
+
+import sqlite3
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
+from pyspark.sql.types import StructType
+
+_SQL_TYPES = {"string": "TEXT", "bigint": "INTEGER", "int": "INTEGER", "double": "REAL", "date": "TEXT"}
+
+
+def _connect(path: str, read_only: bool = False) -> sqlite3.Connection:
+    if read_only:
+        return sqlite3.connect(f"file:{path}?mode=ro", uri=True, timeout=60)
+    return sqlite3.connect(path, timeout=60)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+@dataclass
+class RowidRange(InputPartition):
+    low: int
+    high: int
+
+
+@dataclass
+class StagedRows(WriterCommitMessage):
+    staging: str
+    rows: int
+
+
+class SQLiteReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: StructType):
+        self.path = options["path"]
+        self.table = options.get("table")
+        self.query = options.get("query") or f"SELECT *, rowid AS _rid FROM {_quote(self.table)}"
+        self.driving = options.get("driving_table") or self.table
+        self.partitions_wanted = int(options.get("partitions", "8"))
+        self.columns = [f.name for f in schema.fields]
+
+    def partitions(self) -> list[RowidRange]:
+        with _connect(self.path, read_only=True) as conn:
+            low, high = conn.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.driving)}").fetchone()
+        if low is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(high - low + 1) // self.partitions_wanted))
+        return [RowidRange(lo, min(lo + step - 1, high)) for lo in range(low, high + 1, step)]
+
+    def read(self, partition: RowidRange) -> Iterator[tuple]:
+        cols = ", ".join(_quote(c) for c in self.columns)
+        sql = f"SELECT {cols} FROM ({self.query}) WHERE _rid BETWEEN ? AND ?"
+        conn = _connect(self.path, read_only=True)
+        try:
+            yield from conn.execute(sql, (partition.low, partition.high))
+        finally:
+            conn.close()
+
+
+class SQLiteWriter(DataSourceWriter):
+    def __init__(self, options: dict[str, str], schema: StructType, overwrite: bool):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.overwrite = overwrite
+        self.staging = f"_staging_{self.table}_{uuid.uuid4().hex[:12]}"
+        self.fields = [(f.name, _SQL_TYPES.get(f.dataType.simpleString(), "TEXT")) for f in schema.fields]
+        with _connect(self.path) as conn:
+            cols = ", ".join(f"{_quote(n)} {t}" for n, t in self.fields)
+            conn.execute(f"CREATE TABLE {_quote(self.staging)} ({cols})")
+
+    def write(self, rows: Iterator) -> StagedRows:
+        marks = ", ".join("?" for _ in self.fields)
+        sql = f"INSERT INTO {_quote(self.staging)} VALUES ({marks})"
+        conn = _connect(self.path)
+        n = 0
+        try:
+            batch = []
+            for row in rows:
+                batch.append(tuple(str(v) if hasattr(v, "isoformat") else v for v in row))
+                if len(batch) >= 10_000:
+                    with conn:
+                        conn.executemany(sql, batch)
+                    n += len(batch)
+                    batch = []
+            with conn:
+                conn.executemany(sql, batch)
+            n += len(batch)
+        finally:
+            conn.close()
+        return StagedRows(self.staging, n)
+
+    def commit(self, messages: list[StagedRows]) -> None:
+        conn = _connect(self.path)
+        try:
+            with conn:
+                if self.overwrite:
+                    conn.execute(f"DROP TABLE IF EXISTS {_quote(self.table)}")
+                    conn.execute(f"ALTER TABLE {_quote(self.staging)} RENAME TO {_quote(self.table)}")
+                else:
+                    conn.execute(f"INSERT INTO {_quote(self.table)} SELECT * FROM {_quote(self.staging)}")
+                    conn.execute(f"DROP TABLE {_quote(self.staging)}")
+        finally:
+            conn.close()
+
+    def abort(self, messages: list[StagedRows]) -> None:
+        with _connect(self.path) as conn:
+            conn.execute(f"DROP TABLE IF EXISTS {_quote(self.staging)}")
+
+
+class SQLiteDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self) -> str:
+        return self.options["schema"]
+
+    def reader(self, schema: StructType) -> SQLiteReader:
+        return SQLiteReader(dict(self.options), schema)
+
+    def writer(self, schema: StructType, overwrite: bool) -> SQLiteWriter:
+        return SQLiteWriter(dict(self.options), schema, overwrite)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(SQLiteDataSource)
+
+
+# The lookup join, run by SQLite itself; books_metadata drives the partitioning.
+PUBLISHER_LOOKUP_SQLITE = (
+    "SELECT m.rowid AS _rid, m.isbn, m.publisher, p.publisher_country, p.language "
+    "FROM books_metadata m LEFT JOIN publisher_metadata p ON m.publisher = p.publisher"
+)
+
+
+def read_sqlite(spark: SparkSession, path: str, query: str, driving_table: str, schema: str, partitions: int = 8) -> DataFrame:
+    """Rows of ``query`` (which must expose the driving table's rowid as ``_rid``)."""
+    register(spark)
+    return (
+        spark.read.format("sqlite")
+        .options(path=path, query=query, driving_table=driving_table, schema=schema, partitions=str(partitions))
+        .load()
+    )
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, schema: str, partitions: int = 8) -> DataFrame:
+    register(spark)
+    return spark.read.format("sqlite").options(path=path, table=table, schema=schema, partitions=str(partitions)).load()
+
+
+def replace_sqlite_table(df: DataFrame, path: str, table: str) -> None:
+    """Replace ``table`` in the SQLite file with the rows of ``df`` (atomic swap)."""
+    register(df.sparkSession)
+    df.write.format("sqlite").mode("overwrite").options(path=path, table=table).save()
+
+
+def create_database(path: str) -> str:
+    """Create an empty SQLite database file; returns its path."""
+    sqlite3.connect(path).close()
+    return path
