@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foliolake.functions import html as H
+from foliolake.workspace import spread_if_narrow
 
 LISTING_ITEMS_SCHEMA = (
     "page_id bigint, item_no int, title string, price_text string, availability string, "
@@ -86,12 +87,7 @@ def _input(pages: DataFrame) -> DataFrame:
     slots (one large file, one row group) is redistributed round-robin
     first; scans that are already wide are parsed where they are read.
     """
-    spark = pages.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    cols = pages.select("page_id", "url", "html")
-    if cols.rdd.getNumPartitions() < slots:
-        cols = cols.repartition(slots * 2)
-    return cols
+    return spread_if_narrow(pages.select("page_id", "url", "html"))
 
 
 def extract_listing_items(pages: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ tenth of all books) is spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -36,3 +36,35 @@ def lookup_join(
     salted = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted.join(copies, on + ["_salt"], how).drop("_salt")
+
+
+def condition_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[tuple[str, str]],
+    condition: Callable[[], Column] | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salt_buckets: int = 32,
+) -> DataFrame:
+    """Inner join on ``big.k == small.k2`` pairs plus an extra ``condition``, skew-safe.
+
+    Column names of the two sides must differ. The smaller side is broadcast
+    after a size check; beyond the bound both sides shuffle with the large
+    side salted and the small side replicated per salt value.
+    """
+    def cond(b: DataFrame, s: DataFrame, extra: list[Column]) -> Column:
+        c = [b[k] == s[k2] for k, k2 in keys] + extra
+        if condition is not None:
+            c.append(condition())
+        out = c[0]
+        for x in c[1:]:
+            out = out & x
+        return out
+
+    if small.count() <= max_broadcast_rows:
+        s = F.broadcast(small)
+        return big.join(s, cond(big, s, []), "inner")
+    salted = big.withColumn("_salt_b", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
+    copies = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    joined = salted.join(copies, cond(salted, copies, [salted["_salt_b"] == copies["_salt_s"]]), "inner")
+    return joined.drop("_salt_b", "_salt_s")

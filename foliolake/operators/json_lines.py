@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from foliolake.functions import strip_unicode
 from foliolake.operators.joins import lookup_join
+from foliolake.workspace import spread_if_narrow
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -49,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Blank lines are dropped: they are neither records nor faults.
     """
     value = F.col("value")
-    nonblank = lines.where(strip_unicode(value) != "")
+    nonblank = spread_if_narrow(lines).where(strip_unicode(value) != "")
     wrapped = _wrapped(value)
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     size = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))

@@ -67,3 +67,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; a missing table raises Spark's PATH_NOT_FOUND."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Redistribute round-robin when a scan yields fewer partitions than task slots.
+
+    For CPU-heavy per-row work (parsing pages or JSON) right after a scan of
+    few large files; wide scans are left where they are read.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots * 2)
+    return df
