@@ -24,18 +24,23 @@ CLOSES_P = frozenset(
 )
 # Elements whose text is not shown as page text.
 NON_TEXT = frozenset({"script", "style", "template", "noscript"})
-# For an implied end tag: which open tags a start tag closes, and where the search stops.
+# Elements that stop the search for an open <p> to close ("button scope").
+P_SCOPE = frozenset("applet button caption html marquee object table td th template".split())
+# Implied end tags: for a start tag, passes of (kinds to close, where the search
+# stops). Each pass closes the nearest open element of those kinds together
+# with everything opened inside it.
+_SECTIONS = {"tbody", "thead", "tfoot"}
 IMPLIED_END = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "dt": ({"dt", "dd"}, {"dl"}),
-    "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table", "tbody", "thead", "tfoot"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
-    "thead": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
-    "option": ({"option"}, {"select", "datalist"}),
+    "li": [({"li"}, {"ul", "ol", "menu"})],
+    "dt": [({"dt", "dd"}, {"dl"})],
+    "dd": [({"dt", "dd"}, {"dl"})],
+    "tr": [({"tr"}, {"table"} | _SECTIONS)],
+    "td": [({"td", "th"}, {"tr", "table"})],
+    "th": [({"td", "th"}, {"tr", "table"})],
+    "tbody": [({"tr"}, {"table"} | _SECTIONS), (_SECTIONS, {"table"})],
+    "thead": [({"tr"}, {"table"} | _SECTIONS), (_SECTIONS, {"table"})],
+    "tfoot": [({"tr"}, {"table"} | _SECTIONS), (_SECTIONS, {"table"})],
+    "option": [({"option"}, {"select", "datalist"})],
 }
 
 
@@ -106,9 +111,9 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         if tag in CLOSES_P:
-            self._close({"p"}, {"button", "table", "td", "th", "li", "div", "article", "section"} - {tag})
-        if tag in IMPLIED_END:
-            self._close(*IMPLIED_END[tag])
+            self._close({"p"}, P_SCOPE)
+        for kinds, boundary in IMPLIED_END.get(tag, ()):
+            self._close(kinds, boundary)
         values: dict[str, str] = {}
         for k, v in attrs:
             values.setdefault(k, v if v is not None else "")

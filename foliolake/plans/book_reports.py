@@ -267,8 +267,8 @@ _LOOKUP_PAIRS = "SELECT m.isbn, m.publisher, p.publisher_country, p.language FRO
 LOOKUP_CONFLICTS_SQL = f"""
 WITH t AS (SELECT DISTINCT * FROM ({_LOOKUP_PAIRS}) WHERE isbn IS NOT NULL)
 SELECT isbn, count(*) AS variants,
-       list_sort(list_distinct(list(publisher) FILTER (WHERE publisher IS NOT NULL))) AS publishers,
-       list_sort(list_distinct(list(publisher_country) FILTER (WHERE publisher_country IS NOT NULL))) AS countries
+       COALESCE(list_sort(list_distinct(list(publisher) FILTER (WHERE publisher IS NOT NULL))), []) AS publishers,
+       COALESCE(list_sort(list_distinct(list(publisher_country) FILTER (WHERE publisher_country IS NOT NULL))), []) AS countries
 FROM t GROUP BY isbn HAVING count(*) > 1
 """
 
