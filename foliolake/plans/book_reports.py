@@ -8,7 +8,6 @@ publisher key or the distinct ISBN spellings of one ISBN-13.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

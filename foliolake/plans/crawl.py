@@ -30,7 +30,6 @@ from foliolake.functions import (
 )
 from foliolake.operators.dedup import asc, keep_first
 from foliolake.operators.html_extract import extract_detail_fields, extract_links, extract_listing_items
-from foliolake.operators.joins import lookup_join
 from foliolake.schemas import WEB_RECORD
 from foliolake.workspace import as_date, cut_lineage, read_table
 

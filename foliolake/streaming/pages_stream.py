@@ -28,12 +28,36 @@ from foliolake.schemas import CRAWLED_PAGES, WEB_RECORD
 
 @dataclass(frozen=True)
 class PagesStreamPaths:
+    """Folders of one incremental page job."""
+
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name in ("checkpoint", "meta", "listing", "detail", "records", "quarantine"):
-            return f"{self.root}/{name}"
-        raise AttributeError(name)
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    @property
+    def meta(self) -> str:
+        """Page metadata per batch (no HTML)."""
+        return f"{self.root}/meta"
+
+    @property
+    def listing(self) -> str:
+        """Parsed listing items per batch."""
+        return f"{self.root}/listing"
+
+    @property
+    def detail(self) -> str:
+        """Parsed detail fields per batch."""
+        return f"{self.root}/detail"
+
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
 
 
 def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame:

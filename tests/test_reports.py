@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 
-import duckdb
 
 from foliolake.functions.text import fold_key_text
 from foliolake.plans import book_reports, classify, web

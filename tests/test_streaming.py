@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 from foliolake.plans import crawl, upsert
 from foliolake.schemas import CRAWLED_PAGES
 from foliolake.streaming import pages_stream, web_stream
-from tests.tables import write_tables
 from tests.test_crawl import shop
 
 # The made-up shop of the crawl tests is reused as a pytest fixture.
