@@ -1,12 +1,12 @@
 """Connected components of an undirected graph as iterated DataFrame joins.
 
-Min-label propagation: every node starts with its own id as label; each
-round, every node takes the smallest label among itself and its neighbours.
-Rounds repeat until no label changes, so each component ends up labelled
-with its smallest node id. Each round is two joins and a grouped min on
-node id (no group is ever collected), and its labels are checkpointed to
-the shared checkpoint folder so lineage stays one round deep and a lost
-executor recomputes at most one round.
+Alternates two steps that keep the components and shorten their paths: first
+every node hands its larger neighbours to the smallest node it knows, then
+every node hands over its smaller ones. Chains halve with each round, so the
+number of rounds grows with the logarithm of the longest path, not with its
+length. In the end every node is linked to the smallest node of its component
+alone. A step is a grouped minimum and a join on node id; no neighbourhood is
+ever collected, and each round's links are checkpointed.
 """
 
 from __future__ import annotations
@@ -17,21 +17,35 @@ from pyspark.sql import functions as F
 from foliolake.workspace import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
-    """(id, component) for every node; ``edges`` holds (src, dst) pairs of node ids."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        )
-        updated = cut_lineage(updated)
-        if updated.where(F.col("_moved")).isEmpty():
-            return updated.select("id", F.col("label").alias("component"))
-        labels = updated.drop("_moved")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def _hand_over(links: DataFrame) -> DataFrame:
+    """Link every ``v`` next to a ``u``, and ``u`` itself, to the smallest node that ``u`` knows."""
+    smallest = links.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    handed = links.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    own = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return handed.unionByName(own).where("a != b").distinct()
+
+
+def _shorten(links: DataFrame) -> DataFrame:
+    """One round on links (a, b) with a > b."""
+    down = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    up = links.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    smallest = down.unionByName(up).groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    larger = up.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _hand_over(larger.where("u != v").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component) for every node; ``edges`` holds (src, dst) pairs of node ids, ``component`` is the smallest id."""
+    links = edges.where("src != dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    links, before = cut_lineage(links.distinct()), None
+    while True:
+        # Links that a round leaves as they are all end at their component's smallest node.
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before, links = state, cut_lineage(_shorten(links))
+    return (
+        nodes.select("id").distinct()
+        .join(links.withColumnRenamed("a", "id"), "id", "left")
+        .select("id", F.coalesce("b", "id").alias("component"))
+    )
