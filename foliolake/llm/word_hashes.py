@@ -17,7 +17,9 @@ CHUNK_BYTES = 4_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: White space and ASCII punctuation.
+PUNCTUATION = SPACES | np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 _lower = np.arange(256)
 _lower[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)[_lower]
@@ -41,8 +43,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hash_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, word hashes, words per text) for chunks of the texts, in order. Null texts have no words."""
+def hash_words(texts: pa.Array, between: np.ndarray = SPACES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, word hashes, words per text) for chunks of the texts, in order. Null texts have no words.
+
+    ``between`` tells which of the 256 bytes separate words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -52,12 +57,12 @@ def hash_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         bounds = offsets[first : last + 1] - offsets[first]
-        yield (first, *_hash_chunk(data[offsets[first] : offsets[last]], bounds))
+        yield (first, *_hash_chunk(data[offsets[first] : offsets[last]], bounds, between))
         first = last
 
 
-def _hash_chunk(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    letter = ~_SPACE[data]
+def _hash_chunk(data: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    letter = ~between[data]
     starting, ending = letter.copy(), letter.copy()
     starting[1:] &= ~letter[:-1]
     ending[:-1] &= ~letter[1:]
