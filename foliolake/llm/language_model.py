@@ -35,7 +35,9 @@ RARE, END, FIRST_WORD = 0, 1, 2
 SMOOTHING = 0.1
 #: Counts above this are reliable and not discounted.
 LAST_DISCOUNTED = 5
-TOKENS_PER_PART = 1 << 21
+TOKENS_PER_PART = 1 << 20
+#: Distinct words or pairs that a task gathers before it passes their counts on.
+KEYS_AT_ONCE = 1 << 20
 
 #: A bijection on pair keys that spreads them evenly over the partitions.
 _KEY_MASK = (1 << 2 * ID_BITS) - 1
@@ -118,6 +120,19 @@ def _column(table: pa.Table, name: str) -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def _gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Counts by key, added up over as many chunks as a task may hold."""
+    keys, counts = [], []
+    for k, n in found:
+        keys.append(k)
+        counts.append(n)
+        if sum(map(len, keys)) >= KEYS_AT_ONCE:
+            yield _sum_by_key(keys, counts)
+            keys, counts = [], []
+    if keys:
+        yield _sum_by_key(keys, counts)
+
+
 def _sum_part(table: pa.Table) -> pa.Table:
     """Total counts of one partition's words or pairs."""
     column = table["kind"][0].as_py()
@@ -129,14 +144,12 @@ def count_words(texts: DataFrame, part_bits: int) -> DataFrame:
     """Counts of all words, partitioned by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(h, return_counts=True) for _, h, _ in hash_words(batch["text"])]
-            if found:
-                keys, counts = _sum_by_key([k for k, _ in found], [n for _, n in found])
-                yield _batch([
-                    {"part": p, "kind": "words", "words": keys[s].view(np.int64), "n": counts[s]}
-                    for p, s in _split(_word_part(keys, part_bits))
-                ])
+        chunks = (np.unique(h, return_counts=True) for batch in batches for _, h, _ in hash_words(batch["text"]))
+        for keys, counts in _gathered(chunks):
+            yield _batch([
+                {"part": p, "kind": "words", "words": keys[s].view(np.int64), "n": counts[s]}
+                for p, s in _split(_word_part(keys, part_bits))
+            ])
 
     return texts.select("text").mapInArrow(count, PARTS).groupBy("part").applyInArrow(_sum_part, PARTS)
 
@@ -146,14 +159,12 @@ def count_pairs(texts: DataFrame, lexicon) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lexicon.value
-        for batch in batches:
-            found = [np.unique(known.pair_keys(h, n)[1], return_counts=True) for _, h, n in hash_words(batch["text"])]
-            if found:
-                keys, counts = _sum_by_key([k for k, _ in found], [n for _, n in found])
-                yield _batch([
-                    {"part": p, "kind": "pairs", "pairs": keys[s].astype(np.uint32).view(np.int32), "n": counts[s]}
-                    for p, s in _split(keys >> 2 * ID_BITS - known.part_bits)
-                ])
+        chunks = (np.unique(known.pair_keys(h, n)[1], return_counts=True) for batch in batches for _, h, n in hash_words(batch["text"]))
+        for keys, counts in _gathered(chunks):
+            yield _batch([
+                {"part": p, "kind": "pairs", "pairs": keys[s].astype(np.uint32).view(np.int32), "n": counts[s]}
+                for p, s in _split(keys >> 2 * ID_BITS - known.part_bits)
+            ])
 
     return texts.select("text").mapInArrow(count, PARTS).groupBy("part").applyInArrow(_sum_part, PARTS)
 

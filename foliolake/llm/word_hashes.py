@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; a single longer text is taken whole.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
