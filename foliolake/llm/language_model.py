@@ -35,7 +35,7 @@ RARE, END, FIRST_WORD = 0, 1, 2
 SMOOTHING = 0.1
 #: Counts above this are reliable and not discounted.
 LAST_DISCOUNTED = 5
-TOKENS_PER_PART = 1 << 20
+TOKENS_PER_PART = 1 << 22
 #: Distinct words or pairs that a task gathers before it passes their counts on.
 KEYS_AT_ONCE = 1 << 20
 
