@@ -15,9 +15,12 @@ segment's content are candidates; their whole sets are compared exactly.
   because unrelated documents share those. Bands of short documents, which
   have no full segments, buy the same freedom with neighbourhoods.
 
+  A few segments more than the guarantee needs are indexed, so that similar
+  documents must share several and a common passage alone makes no candidate.
+
 Copies count as one document, and a document is first compared with one other
-per shared segment. Only segments whose documents are then still apart are
-compared in full, so a large group of near copies costs no pairwise work.
+per shared segment. Only documents that are then still apart are paired in
+full, so a large group of near copies costs no pairwise work.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.llm.stored import stored
@@ -43,7 +46,12 @@ LEAST_PERCENT = 75
 BAND_RATIO = 2
 #: What a segment key of fewer than two shingles costs, in other keys.
 SHORT_KEY_COST = 30
+#: Exact segments indexed beyond the guarantee; similar documents share as many more.
+EXTRA_KEYS = 8
+#: Shared segments from which the first comparison looks at a pair.
+FIRST_LOOK = 3
 KEYS_PER_PART = 1 << 21
+BAND_BITS = 6
 
 PARTS = "part int, docs array<long>, sets array<long>, n array<int>, keys array<long>"
 
@@ -125,12 +133,13 @@ def segment_keys(shingles: np.ndarray, size: int, number: int) -> np.ndarray:
     salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(number << 40))
     keys = mix(sums + salt)
     fullest = np.lexsort([keys[: band.exact], -filled[: band.exact]])
-    written = max(0, most_differences(size, partner) + 1 - 2 * band.deleting)
+    written = max(0, most_differences(size, partner) + 1 - 2 * band.deleting) + EXTRA_KEYS
     out = [keys[: band.exact][fullest[:written]], keys[band.exact :]]
     if band.deleting:
         without = at >= band.exact
         out.append(mix(sums[at[without]] - content[without] + salt[at[without]]))
-    return np.unique(np.concatenate(out))
+    # The last bits name the band.
+    return np.unique(np.concatenate(out)) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(number)
 
 
 def index_keys(shingles: np.ndarray) -> np.ndarray:
@@ -159,7 +168,7 @@ def shared_segments(texts: DataFrame) -> DataFrame:
                 found = [index_keys(s) for s in sets]
                 marks = np.array([mix(s.sum(keepdims=True) + np.uint64(len(s)))[0] for s in sets])
                 keys, owner = np.concatenate(found), np.repeat(np.arange(len(held)), [len(k) for k in found])
-                part = (keys >> np.uint64(16)) % np.uint64(n_parts)
+                part = (keys >> np.uint64(BAND_BITS)) % np.uint64(n_parts)
                 order = np.argsort(part.astype(np.uint16) if n_parts < 65536 else part, kind="stable")
                 keys, owner, part = keys[order], owner[order], part[order]
                 rows = []
@@ -206,55 +215,65 @@ def set_sizes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(measure, "doc_id long, n_shingles long, mark long, mark_2 long")
 
 
-def whole_sets(texts: DataFrame) -> DataFrame:
-    """(id, shingles) of every text."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The (a, b) pairs whose whole sets are similar enough; ``texts`` has (id, text)."""
+
+    def sets(column: pa.Array) -> Iterator[np.ndarray]:
+        for _, shingles, sizes in shingle_sets(column):
+            yield from np.split(shingles, np.cumsum(sizes)[:-1])
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, shingles, sizes in shingle_sets(batch["text"]):
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                sets = pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(sizes)), sets], names=["id", "shingles"])
-
-    return texts.mapInArrow(collect, "id long, shingles array<long>")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) pairs whose whole sets are similar enough."""
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= LEAST_PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
-
-
-def linked_components(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """(id, component) of the documents in ``shared``, linked by similar pairs that share a segment."""
-    nodes = stored(shared.select("id").distinct(), "similar-nodes")
-    components = nodes.withColumn("component", F.col("id"))
-    links = None
-    turn = 0
-    while True:
-        placed = shared.join(components, "id")
-        apart = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("one"),
-        ).where("low != high")
-        found = stored(similar_pairs(
-            placed.join(apart, "key").where(F.col("component") != F.col("one.component"))
-            .select(F.greatest("id", "one.id").alias("a"), F.least("id", "one.id").alias("b")).distinct(), sets), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            break
-        components = stored(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "similar-components")
-        turn += 1
-    # What still shares a segment across components is compared pair by pair.
-    left = placed.join(apart.select("key"), "key")
-    other = left.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    rest = left.join(other, "key").where("component < component_b").select(F.col("id").alias("a"), "b").distinct()
-    found = stored(similar_pairs(rest, sets), "similar-pairs")
-    if found.isEmpty():
-        return components
-    return connected_components(nodes, links.unionByName(found).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+            similar = []
+            for x, y in zip(sets(batch["text_a"]), sets(batch["text_b"]), strict=True):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(100 * common >= LEAST_PERCENT * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+
+def differences(n: Column, other: Column) -> Column:
+    """``most_differences`` as a column."""
+    return F.floor((n + other) * (100 - LEAST_PERCENT) / (100 + LEAST_PERCENT))
+
+
+def least_shared(n: Column, other: Column) -> Column:
+    """Segments of the larger set's band that two similar sets share in the index, at least."""
+    need = F.lit(1)
+    for number in range(40):
+        band = band_of(number)
+        if not band.deleting:
+            written = lambda size, band=band: F.least(
+                F.lit(band.exact), differences(size, F.least(F.lit(band.high), F.floor(size * 100 / LEAST_PERCENT))) + 1 + EXTRA_KEYS
+            )
+            least = F.least(written(n), written(other)) - differences(n, other)
+            need = F.when(F.greatest(n, other).between(band.low, band.high), least).otherwise(need)
+    return need
+
+
+def linked_components(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, component) of the documents in ``shared`` (key, id, n), linked by all similar pairs among them."""
+    nodes = shared.select("id").distinct()
+    links = lambda pairs: pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    fits = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * LEAST_PERCENT
+
+    leaders = shared.groupBy("key").agg(F.min(F.struct("id", "n")).alias("leader"))
+    first = shared.join(leaders, "key").where((F.col("id") != F.col("leader.id")) & fits(F.col("n"), F.col("leader.n")))
+    first = first.groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b")).count().where(F.col("count") >= FIRST_LOOK)
+    first = stored(similar_pairs(first.select("a", "b"), texts), "similar-pairs")
+    components = stored(connected_components(nodes, links(first)), "similar-components")
+
+    placed = shared.join(components, "id")
+    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"))
+    in_band = F.col("key").bitwiseAND(F.lit((1 << BAND_BITS) - 1)) == F.length(F.bin(F.greatest("n", "m"))) - 1
+    apart = (F.col("component") < F.col("component_b")) & fits(F.col("n"), F.col("m")) & in_band
+    rest = placed.join(other, "key").where(apart).groupBy(F.col("id").alias("a"), "b", "n", "m").count()
+    rest = rest.where(F.col("count") >= least_shared(F.col("n"), F.col("m")))
+    second = stored(similar_pairs(rest.select("a", "b"), texts), "similar-pairs")
+    return connected_components(nodes, links(first.unionByName(second)))
 
 
 def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -268,8 +287,9 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text")
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sizes = stored(set_sizes(texts), "shingle-counts")
     shared = stored(shared_segments(texts), "shared-segments")
-    sets = stored(whole_sets(texts.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingle-sets")
-    components = linked_components(shared, sets)
+    shared = stored(shared.join(sizes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).distinct(), "id"), "sized-segments")
+    compared = stored(texts.withColumnRenamed("doc_id", "id").join(shared.select("id").distinct(), "id", "left_semi"), "compared-texts")
+    components = linked_components(shared, compared)
     same = ["n_shingles", "mark", "mark_2"]
     copies = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     known = copies.join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
