@@ -32,8 +32,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from foliolake.llm.stored import stored
 from foliolake.llm.word_hashes import hash_words, mix
@@ -235,23 +236,20 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def differences(n: Column, other: Column) -> Column:
-    """``most_differences`` as a column."""
-    return F.floor((n + other) * (100 - LEAST_PERCENT) / (100 + LEAST_PERCENT))
+def without_common(shared: DataFrame) -> DataFrame:
+    """``shared`` (key, id, n) without the keys by which each document meets most others.
 
-
-def least_shared(n: Column, other: Column) -> Column:
-    """Segments of the larger set's band that two similar sets share in the index, at least."""
-    need = F.lit(1)
-    for number in range(40):
-        band = band_of(number)
-        if not band.deleting:
-            written = lambda size, band=band: F.least(
-                F.lit(band.exact), differences(size, F.least(F.lit(band.high), F.floor(size * 100 / LEAST_PERCENT))) + 1 + EXTRA_KEYS
-            )
-            least = F.least(written(n), written(other)) - differences(n, other)
-            need = F.when(F.greatest(n, other).between(band.low, band.high), least).otherwise(need)
-    return need
+    Similar documents share more index keys of a band than this leaves out of
+    either, and the order by frequency is the same for both, so they still
+    share one. What goes is mostly a passage that many documents contain.
+    """
+    bands = [band_of(number) for number in range(40)]
+    spare = [0 if b.deleting else min(b.exact - most_differences(b.high, b.high) - 1, EXTRA_KEYS) for b in bands]
+    counted = shared.join(shared.groupBy("key").agg(F.count(F.lit(1)).alias("met")), "key")
+    band = F.col("key").bitwiseAND(F.lit((1 << BAND_BITS) - 1)).cast("int")
+    order = Window.partitionBy("id", "band").orderBy(F.desc("met"), "key")
+    ranked = counted.withColumn("band", band).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") > F.get(F.array(*map(F.lit, spare)), F.col("band"))).select("key", "id", "n", "band")
 
 
 def linked_components(shared: DataFrame, texts: DataFrame) -> DataFrame:
@@ -268,11 +266,10 @@ def linked_components(shared: DataFrame, texts: DataFrame) -> DataFrame:
 
     placed = shared.join(components, "id")
     other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"))
-    in_band = F.col("key").bitwiseAND(F.lit((1 << BAND_BITS) - 1)) == F.length(F.bin(F.greatest("n", "m"))) - 1
+    in_band = F.col("band") == F.length(F.bin(F.greatest("n", "m"))) - 1
     apart = (F.col("component") < F.col("component_b")) & fits(F.col("n"), F.col("m")) & in_band
-    rest = placed.join(other, "key").where(apart).groupBy(F.col("id").alias("a"), "b", "n", "m").count()
-    rest = rest.where(F.col("count") >= least_shared(F.col("n"), F.col("m")))
-    second = stored(similar_pairs(rest.select("a", "b"), texts), "similar-pairs")
+    rest = placed.join(other, "key").where(apart).select(F.col("id").alias("a"), "b").distinct()
+    second = stored(similar_pairs(rest, texts), "similar-pairs")
     return connected_components(nodes, links(first.unionByName(second)))
 
 
@@ -289,7 +286,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text")
     shared = stored(shared_segments(texts), "shared-segments")
     shared = stored(shared.join(sizes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).distinct(), "id"), "sized-segments")
     compared = stored(texts.withColumnRenamed("doc_id", "id").join(shared.select("id").distinct(), "id", "left_semi"), "compared-texts")
-    components = linked_components(shared, compared)
+    components = linked_components(stored(without_common(shared), "telling-segments"), compared)
     same = ["n_shingles", "mark", "mark_2"]
     copies = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     known = copies.join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
