@@ -347,7 +347,7 @@ def score_texts(documents: DataFrame, model: KatzModel, key: str = "doc_id", tex
                 values.append(np.stack([nothing, nothing, nothing, total(gain)]))
             docs.append(distinct)
         distinct, of = np.unique(np.concatenate([np.zeros(0, np.int64), *docs]), return_inverse=True)
-        sums = [np.bincount(of, v, len(distinct)) for v in np.concatenate([np.zeros((4, 0)), *values], axis=1)]
+        sums = [np.bincount(of, v, len(distinct)).astype(np.float64) for v in np.concatenate([np.zeros((4, 0)), *values], axis=1)]
         columns = [distinct, sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], sums[3]]
         return pa.table(dict(zip(SCORES.replace(",", "").split()[::2], columns, strict=True)))
 
