@@ -67,8 +67,10 @@ def rating_from_classes(tokens: Column | str) -> Column:
 
 def lenient_count(c: Column | str) -> Column:
     """A count from a number or numeric text, truncated toward zero; else 0."""
-    d = F.trim(_col(c).cast("string")).try_cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < 2.0**31)
+    text = F.trim(_col(c).cast("string"))
+    number = text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+    d = F.when(number, text.try_cast("double"))
+    ok = d.isNotNull() & (F.abs(d) < 2.0**31)
     return F.coalesce(F.when(ok, d.cast("int")), F.lit(0)).cast("int")
 
 

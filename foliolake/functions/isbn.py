@@ -19,8 +19,8 @@ def _digit(s: Column, pos: Column) -> Column:
 def isbn13(c: Column) -> Column:
     """The ISBN-13 of a valid ISBN-10 or ISBN-13, else NULL."""
     s = clean_isbn(c)
-    is10 = s.rlike(r"^[0-9]{9}[0-9X]$")
-    is13 = s.rlike(r"^[0-9]{13}$")
+    is10 = s.rlike(r"^[0-9]{9}[0-9X]\z")
+    is13 = s.rlike(r"^[0-9]{13}\z")
     sum10 = F.aggregate(
         F.sequence(F.lit(1), F.lit(10)), F.lit(0),
         lambda acc, i: acc + (F.lit(11) - i) * _digit(s, i),

@@ -25,7 +25,7 @@ def test_normalize_year(spark, text, year):
 
 @pytest.mark.parametrize(
     "text, price",
-    [("Â51.77", 51.77), ("£9.37", 9.37), ("Â£59.10", 59.10), ("-3.50", 3.5), ("1,234.50", 1234.5),
+    [("Â8.05", 8.05), ("£9.37", 9.37), ("Â£640.02", 640.02), ("-3.50", 3.5), ("1,234.50", 1234.5),
      ("12,50", 1250.0), ("N/A", None), ("", None), ("1.2.3", None), (None, None)],
 )
 def test_parse_price(spark, text, price):
@@ -34,7 +34,7 @@ def test_parse_price(spark, text, price):
 
 @pytest.mark.parametrize(
     "text, n",
-    [("In stock (22 available)", 22), ("In stock", None), ("(0 available)", 0), ("(3\tavailable)", 3),
+    [("Shelf 4 (417 available)", 417), ("In stock", None), ("(0 available)", 0), ("(3\tavailable)", 3),
      ("(3 Available)", None), (None, None)],
 )
 def test_availability_count(spark, text, n):
@@ -51,7 +51,7 @@ def test_rating_from_classes(spark, tokens, rating):
 
 
 @pytest.mark.parametrize(
-    "text, n", [("3.9", 3), ("-3.9", -3), ("12", 12), (" 7 ", 7), ("abc", 0), (None, 0), ("nan", 0), ("1e3", 1000)]
+    "text, n", [("3.9", 3), ("-3.9", -3), ("12", 12), (" 7 ", 7), ("abc", 0), ("12d", 0), (None, 0), ("nan", 0), ("1e3", 1000)]
 )
 def test_lenient_count(spark, text, n):
     assert one(spark, fn.lenient_count, text) == n
@@ -59,7 +59,7 @@ def test_lenient_count(spark, text, n):
 
 @pytest.mark.parametrize(
     "value, name",
-    [("Actes Sud / Junior", "Actes Sud _ Junior"), (None, "Unknown"), ("...", "Unknown"), ("a<>:b", "a_b"),
+    [("Hart/Lowe Maps", "Hart_Lowe Maps"), (None, "Unknown"), ("...", "Unknown"), ("a<>:b", "a_b"),
      ("a .", "a "), ("  x.. ", "x"), ("a/b", "a_b"), ("a:b", "a_b"), ("", "Unknown"), ('q"|?*z', "q_z")],
 )
 def test_sanitize_partition_value(spark, value, name):

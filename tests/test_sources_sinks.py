@@ -97,3 +97,8 @@ def test_publish_twice_gives_the_same_rows(spark, small_dir, work_dir):
     assert sorted(first, key=repr) == sorted(second, key=repr)
     keys = pipeline.published_keys(spark, f"{work_dir}/lakehouse/curated/books_curated").collect()
     assert keys and all("/lakehouse/curated/books_curated/" in k["key"] for k in keys)
+
+
+def test_publish_target_keeps_the_bucket_of_a_bare_scheme():
+    assert pipeline.publish_target("s3a://", "lakehouse", "curated", "books") == "s3a://lakehouse/curated/books"
+    assert pipeline.publish_target("/lake", "b", "p", "t") == "/lake/b/p/t"
