@@ -135,7 +135,9 @@ def judge_quality(
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns as they were."""
-    return judge_quality(documents).where("kept").select("row.*")
+    # A random column keeps the optimizer from moving the filter, and with it all measures, below the projection.
+    judged = judge_quality(documents).select("row", "kept", F.rand().alias("at_random"))
+    return judged.where(F.col("kept") & (F.col("at_random") < 1)).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
