@@ -47,7 +47,10 @@ def test_quality_measures_match_plain_python(spark, texts):
 
 def test_quality_stage_keeps_columns(spark, texts):
     docs = documents(spark, texts)
-    assert quality.keep_good_documents(docs).schema == docs.schema
+    kept = quality.keep_good_documents(docs)
+    assert kept.schema == docs.schema
+    good = quality.judge_quality(docs).select("key", "kept").collect()
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r["key"] for r in good if r["kept"])
 
 
 def jaccard_groups(texts):
