@@ -27,16 +27,24 @@ from foliolake.workspace import read_table
 
 #: Least share of common words, in percent.
 LEAST_PERCENT = 90
-#: Word frequencies are kept for so many groups of hashed words, whatever the corpus: 64 kB.
+#: Word frequencies are kept for so many groups of hashed words, whatever the corpus: 512 kB.
 RARITY_GROUPS = 1 << 16
 
 
+def word_group(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(RARITY_GROUPS - 1))
+
+
+def has_word(text: Column) -> Column:
+    return text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def word_rarity(documents: DataFrame) -> DataFrame:
-    """One row: for each group of hashed words, the binary logarithm of how often they occur."""
+    """One row: for each group of hashed words, the binary logarithm of how often they occur, in the top byte of a long."""
     words = documents.select(F.explode(F.split("text", " ")).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), F.lit(RARITY_GROUPS)).alias("id")).count()
+    counts = words.groupBy(word_group(F.xxhash64("word")).alias("id")).count()
     every = documents.sparkSession.range(RARITY_GROUPS).join(counts, "id", "left")
-    size = F.length(F.bin(F.coalesce("count", F.lit(0)))).cast("tinyint")
+    size = F.call_function("shiftleft", F.length(F.bin(F.coalesce("count", F.lit(0)))).cast("long"), F.lit(56))
     return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", size.alias("size")))), lambda g: g["size"]).alias("rarity"))
 
 
@@ -48,16 +56,16 @@ def most_differing(n: Column, other: Column) -> Column:
 def distinct_lines(documents: DataFrame) -> DataFrame:
     """Each different line with a word once: first place, word count, parity bits and rarest words, rarest first."""
     rarity = stored(word_rarity(documents), "word-rarity")
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("rarity", rarity.scalar())
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.where(has_word(F.col("text"))).withColumn("rarity", rarity.scalar())
     # The frequency class leads, so the numeric order of the codes is the order of rarity.
-    code = lambda w: F.call_function("shiftleft", F.get("rarity", F.pmod(F.hash(w), F.lit(RARITY_GROUPS))).cast("long"), F.lit(56)).bitwiseOR(
-        F.call_function("shiftrightunsigned", F.xxhash64(w), F.lit(8))
-    )
+    hashed = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
+    code = lambda h: F.get("rarity", word_group(h).cast("int")).bitwiseOR(F.call_function("shiftrightunsigned", h, F.lit(8)))
     coded = lines.select(
         "doc_id", "line", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"),
-        F.sort_array(F.array_distinct(F.transform(words_of(F.col("text")), code))).alias("codes"),
-    ).where(F.size("codes") > 0)
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(c, F.lit(64)).cast("int"))
+        F.sort_array(F.transform(F.array_distinct(hashed), code)).alias("codes"),
+    )
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))
     n = F.size("codes")
     prefix = n - F.ceil(n * LEAST_PERCENT / 100).cast("int") + 1
     first = F.min(F.struct("doc_id", "line", "n", "parity", "rarest")).alias("first")
@@ -115,11 +123,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     left = left.join(removed, ["doc_id", "line"], "left_anti").select("word", "later")
     before = F.struct("earlier.doc_id", "earlier.line") < F.struct("later.doc_id", "later.line")
     rest = left.join(shared.select("word", F.col("later").alias("earlier")), "word").where(before & may_match("later", "earlier"))
-    near = removed.unionByName(matching(rest.select("later", "earlier"), documents)).distinct()
+    rest = stored(rest.select("later", "earlier").distinct(), "line-pairs")
+    near = stored(removed.unionByName(matching(rest, documents)).distinct(), "all-near-lines")
 
     # A removed line goes wherever it occurs; of the others the first occurrence stays.
     kept = firsts.join(near, ["doc_id", "line"], "left_anti").select("h1", "h2", F.struct("doc_id", "line").alias("first"))
-    every = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.size(words_of(F.col("text"))) > 0)
+    every = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(has_word(F.col("text")))
     every = every.select("doc_id", "line", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"))
     return every.join(kept, ["h1", "h2"], "left").where(F.col("first").isNull() | (F.col("first") != F.struct("doc_id", "line"))).select("doc_id", "line")
 
