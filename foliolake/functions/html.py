@@ -11,7 +11,8 @@ page and returns plain values; Spark does the typing, joining and checks.
 from __future__ import annotations
 
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+
+from foliolake.functions.text import resolve_url_text
 
 # Elements that never have content.
 VOID_ELEMENTS = frozenset(
@@ -79,11 +80,13 @@ class Element:
         return None
 
     def text_nodes(self):
-        for c in self.children:
-            if isinstance(c, str):
-                yield c
-            elif c.tag not in NON_TEXT:
-                yield from c.text_nodes()
+        stack = self.children[::-1]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                yield node
+            elif node.tag not in NON_TEXT:
+                stack.extend(reversed(node.children))
 
     def text(self) -> str:
         """All text, each node stripped of surrounding whitespace, joined with nothing."""
@@ -136,6 +139,11 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read "<![" as a comment that ends at the next ">".
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
@@ -186,7 +194,7 @@ def listing_items(html: str, page_url: str) -> list[dict]:
                 "price_text": price.whole_text() if price is not None else None,
                 "availability": avail.whole_text() if avail is not None else None,
                 "rating_classes": stars.classes if stars is not None else None,
-                "detail_url": urljoin(page_url, href.strip()) if href is not None else page_url,
+                "detail_url": resolve_url_text(page_url, href.strip()) if href is not None else page_url,
                 "error": error,
             }
         )
@@ -220,14 +228,20 @@ def product_description(root: Element) -> str:
     return ""
 
 
+def _in_breadcrumb(link: Element) -> bool:
+    in_item, node = False, link.parent
+    while node is not None:
+        if in_item and node.tag == "ul" and node.has_classes("breadcrumb"):
+            return True
+        in_item = in_item or node.tag == "li"
+        node = node.parent
+    return False
+
+
 def breadcrumb_category(root: Element) -> str:
     """Text of the last 'ul.breadcrumb li a' link, else 'Unknown'."""
-    last = None
-    for ul in root.find_all("ul", "breadcrumb"):
-        for li in ul.find_all("li"):
-            for a in li.find_all("a"):
-                last = a
-    return last.text() if last is not None else "Unknown"
+    links = [a for a in root.find_all("a") if _in_breadcrumb(a)]
+    return links[-1].text() if links else "Unknown"
 
 
 def detail_fields(html: str) -> dict:
@@ -248,5 +262,5 @@ def page_links(html: str, page_url: str) -> list[tuple[str, str]]:
     for a in parse_html(html).find_all("a"):
         if "href" in a.attrs:
             href = a.attrs["href"].strip()
-            out.append((href, urljoin(page_url, href)))
+            out.append((href, resolve_url_text(page_url, href)))
     return out

@@ -39,7 +39,10 @@ def resolve_url_text(base: str | None, href: str | None) -> str | None:
         return None
     if href is None:
         return base
-    return urljoin(base, href)
+    try:
+        return urljoin(base, href)
+    except ValueError:  # such as an unfinished IPv6 host: the link stays as written
+        return href
 
 
 @F.pandas_udf(T.StringType())

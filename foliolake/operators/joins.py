@@ -1,10 +1,9 @@
-"""Equi-joins of a large frame to a lookup whose size is checked first.
+"""Equi-join with an extra condition, for keys that a few values dominate.
 
-A lookup is broadcast only after counting its rows against a bound, so the
-broadcast never grows unchecked with the data. Beyond the bound the join
-shuffles, with the large side salted across ``salt_buckets`` sub-keys and
-the lookup replicated once per sub-key: a hot join key (one publisher with a
-tenth of all books) is spread over many tasks instead of one.
+The smaller side is broadcast after its rows are counted against a bound.
+Beyond the bound the join shuffles, with the large side salted across
+``salt_buckets`` sub-keys and the small side replicated once per sub-key, so a
+hot key is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -17,27 +16,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    salt_buckets: int = 32,
-) -> DataFrame:
-    """``big JOIN small USING (on)`` for inner or left joins, skew-safe."""
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    on = list(on)
-    if small.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on, how)
-    # Deterministic salt from the row's own values, so a retried task routes
-    # every row to the same sub-key.
-    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
-    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted.join(copies, on + ["_salt"], how).drop("_salt")
-
-
 def condition_join(
     big: DataFrame,
     small: DataFrame,

@@ -1,8 +1,8 @@
 """Typed records from landed JSON-lines rows, with malformed lines set apart.
 
 Each line is parsed once into a VARIANT (native, no Python). A line is a
-record when it is exactly one JSON object: the line is wrapped in brackets
-and must parse as a one-element array holding an object, so truncated text,
+record when it is exactly one JSON object: the line is wrapped in an array,
+followed by its own hash, and both must be read back, so truncated text,
 arrays, bare values and trailing junk are all rejected. Fields are read with
 the declared schema and an explicit type check, so a value of another JSON
 type gives NULL instead of being coerced.
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foliolake.functions import strip_unicode
-from foliolake.operators.joins import lookup_join
-from foliolake.workspace import spread_if_narrow
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -25,42 +23,43 @@ _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 def latest_landing(lines: DataFrame) -> DataFrame:
     """Only rows of each file's latest landing, one row per (file, landing, line).
 
-    The latest landing per file is a small aggregate joined back with a
-    size-checked broadcast, so one huge file never lands in a single task.
+    The latest landing per file is a small aggregate joined back, so one huge
+    file never lands in a single task.
     """
     latest = lines.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    kept = lookup_join(lines, latest, ["source_file", "landed_at"], "left_semi")
+    kept = lines.join(latest, ["source_file", "landed_at"], "left_semi")
     return kept.dropDuplicates(["source_file", "line_no", "landed_at"])
 
 
 def first_landing(lines: DataFrame) -> DataFrame:
     """Only rows of each file's earliest landing, one row per (file, landing, line)."""
     first = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    kept = lookup_join(lines, first, ["source_file", "landed_at"], "left_semi")
+    kept = lines.join(first, ["source_file", "landed_at"], "left_semi")
     return kept.dropDuplicates(["source_file", "line_no", "landed_at"])
 
 
-def _wrapped(value: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``_obj`` (the parsed object, NULL if none) and ``_reason`` (why not).
 
-    Blank lines are dropped: they are neither records nor faults.
+    Blank lines are dropped: they are neither records nor faults. Of a repeated
+    key the last value counts; the session setting for that is switched on here.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col("value")
-    nonblank = spread_if_narrow(lines).where(strip_unicode(value) != "")
-    wrapped = _wrapped(value)
+    nonblank = lines.where(strip_unicode(value) != "")
+    # The parser ignores what follows a closed array, so the line's own hash must come back behind it.
+    mark = F.xxhash64(value)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     size = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
     kind = F.schema_of_variant(first)
+    whole = F.try_variant_get(wrapped, "$[1]", "bigint").eqNullSafe(mark)
     reason = (
-        F.when(wrapped.isNull(), F.lit("malformed JSON: truncated text, trailing junk or duplicate keys"))
-        .when(size != 1, F.lit("more than one JSON value on the line"))
+        F.when(wrapped.isNull(), F.lit("malformed JSON: truncated text or trailing junk"))
+        .when(size > 2, F.lit("more than one JSON value on the line"))
+        .when(~whole, F.lit("trailing junk after the JSON value"))
         .when(kind.startswith("ARRAY"), F.lit("JSON array, not an object"))
         .when(~kind.startswith("OBJECT"), F.lit("bare JSON value, not an object"))
-        .when(~strip_unicode(value).endswith("}"), F.lit("trailing junk after the JSON object"))
     )
     return nonblank.withColumn("_obj", first).withColumn("_reason", reason)
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions import fold_key, isbn13, whole_number
-from foliolake.operators.joins import lookup_join
 from foliolake.plans.books import (
     BOOKS_CURATED_SQL,
     curate_books,
@@ -143,10 +142,10 @@ def unmatched_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta = read_table(spark, tables_dir, "books_metadata")
     known = read_table(spark, tables_dir, "publisher_metadata").where(F.col("publisher").isNotNull())
     counts = meta.where(F.col("publisher").isNotNull()).groupBy("publisher").agg(F.count(F.lit(1)).alias("isbns"))
-    unmatched = lookup_join(counts, known.select("publisher").distinct(), ["publisher"], "left_anti")
+    unmatched = counts.join(known.select("publisher").distinct(), ["publisher"], "left_anti")
     known_keys = known.select(fold_key("publisher").alias("key")).distinct().withColumn("near_match", F.lit(True))
     keyed = unmatched.withColumn("key", fold_key("publisher"))
-    return lookup_join(keyed, known_keys, ["key"], "left").select(
+    return keyed.join(known_keys, ["key"], "left").select(
         "publisher", "isbns", F.coalesce("near_match", F.lit(False)).alias("near_match")
     )
 

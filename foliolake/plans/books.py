@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from foliolake.functions import fill_unknown, normalize_year
 from foliolake.operators.conform import conform
 from foliolake.operators.dedup import asc, desc, keep_first
-from foliolake.operators.joins import lookup_join
 from foliolake.schemas import BOOKS_CURATED_DEFAULTS, CLEAN_BOOKS, CURATED
 from foliolake.workspace import as_date, latest_date, read_table
 
@@ -72,14 +71,10 @@ def publisher_lookup(books_metadata: DataFrame, publisher_metadata: DataFrame) -
     """books_metadata LEFT JOIN publisher_metadata on exactly equal publisher.
 
     A publisher listed twice gives two rows per book; a NULL publisher
-    matches nothing. The facts table is broadcast after a size check.
+    matches nothing.
     """
-    return lookup_join(
-        books_metadata.select("isbn", "publisher"),
-        publisher_metadata.select("publisher", "publisher_country", "language"),
-        ["publisher"],
-        "left",
-    ).select("isbn", "publisher", "publisher_country", "language")
+    facts = publisher_metadata.select("publisher", "publisher_country", "language")
+    return books_metadata.select("isbn", "publisher").join(facts, "publisher", "left").select("isbn", *facts.columns)
 
 
 def facts_from_lookup(pairs: DataFrame) -> DataFrame:

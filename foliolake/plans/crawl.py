@@ -31,7 +31,7 @@ from foliolake.functions import (
 from foliolake.operators.dedup import asc, keep_first
 from foliolake.operators.html_extract import extract_detail_fields, extract_links, extract_listing_items
 from foliolake.schemas import WEB_RECORD
-from foliolake.workspace import as_date, cut_lineage, read_table
+from foliolake.workspace import as_date, cut_lineage, new_work_dir, read_table
 
 LISTING_URL = r"page-[0-9]+\.html$"
 DETAIL_URL = r"/index\.html$"
@@ -520,13 +520,13 @@ def crawl_resume(spark: SparkSession, tables_dir: str, crawl_day: str | dt.date
     )
 
 
-def crawl_reachability(spark: SparkSession, tables_dir: str, max_depth: int = 10_000) -> DataFrame:
+def crawl_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages each crawl day reaches from the shops' first listing pages, with link depth.
 
     Breadth-first search as iterated joins: each round joins the frontier
-    to the link edges and keeps URLs not reached before. The edge table is
-    materialised once; each round's reached set is checkpointed so lineage
-    stays one round deep.
+    to the link edges and keeps URLs not reached before, until a round finds
+    none. The edge table is materialised once; each round stores only the
+    pages that it newly reached.
     """
     crawl = Crawl.read(spark, tables_dir)
     chosen = crawl.chosen
@@ -544,27 +544,23 @@ def crawl_reachability(spark: SparkSession, tables_dir: str, max_depth: int = 10
         .select(F.col("base_url").alias("url"))
         .join(chosen.select("url", "crawl_date"), "url")
         .distinct()
-        .withColumn("depth", F.lit(0))
     )
-    reached = cut_lineage(seeds)
-    frontier = reached
-    depth = 0
-    while depth < max_depth:
-        depth += 1
+    found, depth = new_work_dir(spark, "reached"), 0
+    seeds.write.parquet(f"{found}/depth=0")
+    while True:
+        reached = spark.read.schema("url string, crawl_date date, depth int").parquet(found)
+        frontier = reached.where(F.col("depth") == depth)
+        if frontier.isEmpty():
+            return reached
         step = (
             frontier.select(F.col("url").alias("src"), "crawl_date")
             .join(edges, ["src", "crawl_date"])
             .select(F.col("dst").alias("url"), "crawl_date")
             .distinct()
             .join(reached, ["url", "crawl_date"], "left_anti")
-            .withColumn("depth", F.lit(depth))
         )
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        reached = cut_lineage(reached.unionByName(step))
-        frontier = step
-    return reached
+        depth += 1
+        step.write.parquet(f"{found}/depth={depth}")
 
 
 # Reference SQL (DuckDB dialect) for the queries that need no HTML parsing.

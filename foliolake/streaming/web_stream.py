@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foliolake.operators.joins import lookup_join
 from foliolake.operators.json_lines import parse_lines, quarantined, records
 from foliolake.plans.web import project_web_curated
 from foliolake.schemas import CURATED, WEB_BRONZE_LINES, WEB_RECORD
@@ -82,7 +81,7 @@ def _write(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...
 def first_landings(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """(source_file, landed_at) of files whose first landing is in this batch."""
     landings = batch.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    return lookup_join(landings, seen.select("source_file"), ["source_file"], "left_anti")
+    return landings.join(seen.select("source_file"), ["source_file"], "left_anti")
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: WebStreamPaths) -> None:
@@ -91,7 +90,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: WebStreamPaths) -> Non
     firsts = first_landings(batch, seen)
     _write(firsts, paths.registry, batch_id)
     firsts = spark.read.parquet(f"{paths.registry}/batch={batch_id}")
-    kept = lookup_join(batch, firsts, ["source_file", "landed_at"], "left_semi").dropDuplicates(
+    kept = batch.join(firsts, ["source_file", "landed_at"], "left_semi").dropDuplicates(
         ["source_file", "line_no", "landed_at"]
     )
     parsed = parse_lines(kept)

@@ -86,3 +86,22 @@ def test_page_links_keep_fragments_and_stop_at_root():
         ("", "http://h/a/b.html"),
         ("mailto:a@b", "mailto:a@b"),
     ]
+
+
+def test_links_that_cannot_be_parsed_stay_as_written():
+    assert H.page_links('<a href="http://[lamps/x">a</a><a href="b.html">b</a>', "https://shop.test/a/") == [
+        ("http://[lamps/x", "http://[lamps/x"), ("b.html", "https://shop.test/a/b.html"),
+    ]
+
+
+def test_unknown_declarations_are_comments():
+    assert H.parse_html("<p>one<![note[two]]>three</p>").text() == "onethree"
+
+
+def test_text_below_thousands_of_nested_tags():
+    assert H.parse_html("<b>" * 5000 + "deep" + "</b>" * 5000 + " end").text() == "deepend"
+
+
+def test_category_is_the_last_link_of_nested_lists():
+    page = '<ul class="breadcrumb"><li><ul><li><a>Inner</a></li></ul><a>Outer</a></li></ul><ul><li><a>Menu</a></li></ul>'
+    assert H.breadcrumb_category(H.parse_html(page)) == "Outer"

@@ -56,3 +56,11 @@ def test_lenient_counts(spark, tmp_path):
     assert (rows["Old"]["availability_count"], rows["Old"]["num_reviews"]) == (0, 2)
     assert rows[None]["availability_count"] == 3
     assert rows["Café"]["num_reviews"] == 4
+
+
+def test_a_record_is_exactly_one_object(spark, tmp_path):
+    # Lines made up for the test: only the first and the last are whole objects.
+    values = ['{"title": "kept"}', '{"title": "x"}]}', '{"title": "x"}}', '{"title": "x"}, {"title": "y"}', '{"title": "early", "title": "late"}']
+    folder = write_tables(spark, str(tmp_path), web_bronze_lines=[("c.jsonl", i, T1, v) for i, v in enumerate(values)])
+    assert {r["title"] for r in web.web_catalog_curated(spark, folder).collect()} == {"kept", "late"}
+    assert {r["line_no"] for r in web.bronze_json_quarantine(spark, folder).collect()} == {1, 2, 3}
