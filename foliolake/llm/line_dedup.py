@@ -115,14 +115,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     of_word = Window.partitionBy("word")
     shared = rows.select("word", line.alias("later")).select(
         "word", "later", F.min("later").over(of_word).alias("earlier"), F.count(F.lit(1)).over(of_word).alias("lines")
-    ).where("lines > 1").drop("lines")
+    ).where("lines > 1")
     shared = stored(shared, "shared-rare-words")
     removed = stored(matching(shared.where("later.doc_id != earlier.doc_id or later.line != earlier.line").where(may_match("later", "earlier")), documents), "near-lines")
 
-    left = shared.select("word", "later", F.col("later.doc_id").alias("doc_id"), F.col("later.line").alias("line"))
+    # The first line of a word has been compared with all others; only further ones are still to be paired.
+    further = shared.where("lines > 2 and (later.doc_id != earlier.doc_id or later.line != earlier.line)")
+    left = further.select("word", "later", F.col("later.doc_id").alias("doc_id"), F.col("later.line").alias("line"))
     left = left.join(removed, ["doc_id", "line"], "left_anti").select("word", "later")
     before = F.struct("earlier.doc_id", "earlier.line") < F.struct("later.doc_id", "later.line")
-    rest = left.join(shared.select("word", F.col("later").alias("earlier")), "word").where(before & may_match("later", "earlier"))
+    rest = left.join(further.select("word", F.col("later").alias("earlier")), "word").where(before & may_match("later", "earlier"))
     rest = stored(rest.select("later", "earlier").distinct(), "line-pairs")
     near = stored(removed.unionByName(matching(rest, documents)).distinct(), "all-near-lines")
 
