@@ -20,7 +20,10 @@ segment's content are candidates; their whole sets are compared exactly.
 
 Copies count as one document, and a document is first compared with one other
 per shared segment. Only documents that are then still apart are paired in
-full, so a large group of near copies costs no pairwise work.
+full, so a large group of near copies costs no pairwise work. Each document
+carries the parities of its shingles' hashed bits: two sets differ in at least
+as many shingles as parities, so most pairs that are too far apart end there,
+inside the join, and never meet as texts.
 """
 
 from __future__ import annotations
@@ -28,11 +31,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -52,6 +56,8 @@ EXTRA_KEYS = 8
 #: Shared segments from which the first comparison looks at a pair.
 FIRST_LOOK = 3
 KEYS_PER_PART = 1 << 21
+#: Parities kept for a document, as longs of 64 bits.
+PARITIES = [f"parity_{i}" for i in range(8)]
 BAND_BITS = 6
 
 PARTS = "part int, docs array<long>, sets array<long>, n array<int>, keys array<long>"
@@ -201,8 +207,17 @@ def shared_segments(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(index, PARTS).groupBy("part").applyInArrow(meet, "key long, id long")
 
 
+def parity_bits(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, one row of longs whose bits tell if an odd number of its shingles fell on them."""
+    n_bits = 64 * len(PARITIES)
+    bit = ((shingles >> np.uint64(32)) % np.uint64(n_bits)).astype(np.int64)
+    held = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * n_bits + bit, minlength=len(sizes) * n_bits)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64).reshape(len(sizes), len(PARITIES))
+
+
 def set_sizes(texts: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, mark, mark_2); the marks are equal for equal sets."""
+    """(doc_id, n_shingles, mark, mark_2, parity_0, ...); the marks are equal for equal sets."""
+    columns = ["doc_id", "n_shingles", "mark", "mark_2", *PARITIES]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,9 +226,10 @@ def set_sizes(texts: DataFrame) -> DataFrame:
                 for values in (shingles, mix(shingles + np.uint64(7))):
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
                     marks.append(pa.array((sums[ends] - sums[ends - sizes]).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(sizes)), pa.array(sizes), *marks], names=["doc_id", "n_shingles", "mark", "mark_2"])
+                parities = map(pa.array, np.ascontiguousarray(parity_bits(shingles, sizes).T))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(sizes)), pa.array(sizes), *marks, *parities], names=columns)
 
-    return texts.mapInArrow(measure, "doc_id long, n_shingles long, mark long, mark_2 long")
+    return texts.mapInArrow(measure, ", ".join(f"{c} long" for c in columns))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -252,8 +268,17 @@ def without_common(shared: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") > F.get(F.array(*map(F.lit, spare)), F.col("band"))).select("key", "id", "n", "band")
 
 
-def linked_components(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, component) of the documents in ``shared`` (key, id, n), linked by all similar pairs among them."""
+def may_be_similar(parities: list[str], others: list[str]) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles differ in few enough parities."""
+    differing = reduce(add, (F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(parities, others, strict=True)))
+    return differing <= F.floor((F.col("n") + F.col("m")) * (100 - LEAST_PERCENT) / (100 + LEAST_PERCENT))
+
+
+def linked_components(shared: DataFrame, texts: DataFrame, parities: DataFrame) -> DataFrame:
+    """(id, component) of the documents in ``shared`` (key, id, n, band), linked by all similar pairs among them.
+
+    ``parities`` has one row (id, parity_0, ...) for each document.
+    """
     nodes = shared.select("id").distinct()
     links = lambda pairs: pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     fits = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * LEAST_PERCENT
@@ -265,9 +290,15 @@ def linked_components(shared: DataFrame, texts: DataFrame) -> DataFrame:
     components = stored(connected_components(nodes, links(first)), "similar-components")
 
     placed = shared.join(components, "id")
-    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"))
+    several = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    placed = stored(placed.join(several, "key", "left_semi").join(parities, "id"), "open-segments")
+    of_b = [f"{p}_b" for p in PARITIES]
+    other = placed.select(
+        "key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"),
+        *[F.col(p).alias(q) for p, q in zip(PARITIES, of_b, strict=True)],
+    )
     in_band = F.col("band") == F.length(F.bin(F.greatest("n", "m"))) - 1
-    apart = (F.col("component") < F.col("component_b")) & fits(F.col("n"), F.col("m")) & in_band
+    apart = (F.col("component") < F.col("component_b")) & fits(F.col("n"), F.col("m")) & in_band & may_be_similar(PARITIES, of_b)
     rest = placed.join(other, "key").where(apart).select(F.col("id").alias("a"), "b").distinct()
     second = stored(similar_pairs(rest, texts), "similar-pairs")
     return connected_components(nodes, links(first.unionByName(second)))
@@ -286,7 +317,8 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text")
     shared = stored(shared_segments(texts), "shared-segments")
     shared = stored(shared.join(sizes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).distinct(), "id"), "sized-segments")
     compared = stored(texts.withColumnRenamed("doc_id", "id").join(shared.select("id").distinct(), "id", "left_semi"), "compared-texts")
-    components = linked_components(stored(without_common(shared), "telling-segments"), compared)
+    parities = sizes.select(F.col("doc_id").alias("id"), *PARITIES).dropDuplicates(["id"])
+    components = linked_components(stored(without_common(shared), "telling-segments"), compared, parities)
     same = ["n_shingles", "mark", "mark_2"]
     copies = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     known = copies.join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
