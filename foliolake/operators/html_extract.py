@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foliolake.functions import html as H
-from foliolake.workspace import spread_if_narrow
+from foliolake.workspace import spread_for_parsing
 
 LISTING_ITEMS_SCHEMA = (
     "page_id bigint, item_no int, title string, price_text string, availability string, "
@@ -81,13 +81,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _input(pages: DataFrame) -> DataFrame:
-    """The parse input; spread over the cluster when the scan yields too few splits.
-
-    Parsing is CPU-bound Python, so a scan with fewer partitions than task
-    slots (one large file, one row group) is redistributed round-robin
-    first; scans that are already wide are parsed where they are read.
-    """
-    return spread_if_narrow(pages.select("page_id", "url", "html"))
+    """The parse input: pages stay where they are scanned, or are dealt anew if the session asks for it."""
+    return spread_for_parsing(pages.select("page_id", "url", "html"))
 
 
 def extract_listing_items(pages: DataFrame) -> DataFrame:

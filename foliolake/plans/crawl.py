@@ -154,17 +154,27 @@ def build_records(items: DataFrame) -> DataFrame:
     )
 
 
-def parse_listing(usable_pages: DataFrame) -> DataFrame:
-    """Typed items (with crawl_date, site_id and failure reason) of usable listing pages."""
-    listing = usable_pages.where(F.col("url").rlike(LISTING_URL))
+def parse_listing(listing: DataFrame) -> DataFrame:
+    """Typed items (with crawl_date, site_id and failure reason) of the given usable pages."""
     items = typed_items(extract_listing_items(listing))
     return items.join(listing.select("page_id", "crawl_date", "site_id"), "page_id")
 
 
+def parse_numbered_listing(usable_pages: DataFrame) -> DataFrame:
+    """Items of the pages whose URL has a listing page number."""
+    return parse_listing(usable_pages.where(F.col("url").rlike(LISTING_URL)))
+
+
+def parse_site_listing(usable_pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """Items of all listing pages, those included that a shop names in another way."""
+    other = listing_urls(sites).where(~F.col("url").rlike(LISTING_URL)).select("url", F.lit(True).alias("listed")).distinct()
+    flagged = usable_pages.join(other, "url", "left")
+    return parse_listing(flagged.where(F.col("url").rlike(LISTING_URL) | F.col("listed")).drop("listed"))
+
+
 def parse_detail(usable_pages: DataFrame) -> DataFrame:
-    """Parsed fields of usable detail pages, with the attribute map."""
-    detail = usable_pages.where(F.col("url").rlike(DETAIL_URL))
-    return extract_detail_fields(detail).withColumn("attrs", F.map_from_entries("attributes"))
+    """Product fields of usable pages, with the attribute map."""
+    return extract_detail_fields(usable_pages).withColumn("attrs", F.map_from_entries("attributes"))
 
 
 class Crawl:
@@ -177,7 +187,7 @@ class Crawl:
         listing_items: DataFrame | None = None,
         detail_fields: DataFrame | None = None,
     ):
-        """``listing_items``/``detail_fields`` may be given already parsed (see ``parse_pages``);
+        """``listing_items``/``detail_fields`` may be given already parsed;
         ``pages`` then needs no HTML, only a non-NULL marker where a body exists."""
         self.sites = sites
         self.pages = pages
@@ -190,6 +200,10 @@ class Crawl:
     def read(cls, spark: SparkSession, tables_dir: str) -> Crawl:
         return cls(read_table(spark, tables_dir, "catalog_sites"), read_table(spark, tables_dir, "crawled_pages"))
 
+    def of_day(self, day: dt.date) -> Crawl:
+        """The crawl of one day; only that day's pages are read and parsed."""
+        return Crawl(self.sites, self.pages.where(F.col("crawl_date") == F.lit(day)))
+
     @cached_property
     def choices(self) -> DataFrame:
         return fetch_choice(self.pages.select("url", "crawl_date", "fetched_at", "page_id", "http_status", "html"))
@@ -203,16 +217,26 @@ class Crawl:
     def usable_pages(self) -> DataFrame:
         return self.pages.where(usable(self.pages))
 
+    @cached_property
+    def numbered_items(self) -> DataFrame:
+        """Typed items of every usable page with a listing number, failures included (see ``reason``)."""
+        return parse_numbered_listing(self.usable_pages)
+
     @cached_property
     def listing_items(self) -> DataFrame:
-        """Typed items of every usable listing page, failures included (see ``reason``)."""
-        return parse_listing(self.usable_pages)
+        """Typed items of every usable listing page of the shops, however its URL ends."""
+        return parse_site_listing(self.usable_pages, self.sites)
 
     @cached_property
     def detail_fields(self) -> DataFrame:
-        """Parsed fields of every usable detail page, with the attribute map."""
+        """Product fields of every usable page: items name their detail pages by URL, whatever it looks like."""
         return parse_detail(self.usable_pages)
 
+    @cached_property
+    def detail_page_fields(self) -> DataFrame:
+        """Product fields of the usable pages with a detail page's URL."""
+        return parse_detail(self.usable_pages.where(F.col("url").rlike(DETAIL_URL)))
+
     def items_with_detail(self, items: DataFrame) -> DataFrame:
         """Items (with crawl_date) plus the chosen detail page id on the same day."""
         chosen = self.chosen.select(
@@ -287,7 +311,7 @@ def crawl_fetch_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item of every stored listing page; failing items are left out (see quarantine)."""
-    items = Crawl.read(spark, tables_dir).listing_items
+    items = Crawl.read(spark, tables_dir).numbered_items
     return items.where(F.col("reason").isNull()).select(
         "page_id", "item_no", "title", "price_gbp", "rating", "availability", "detail_url", "source_page"
     )
@@ -295,7 +319,7 @@ def parse_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing items that failed to parse, with page URL and reason."""
-    items = Crawl.read(spark, tables_dir).listing_items
+    items = Crawl.read(spark, tables_dir).numbered_items
     return items.where(F.col("reason").isNotNull()).select(
         "page_id", "item_no", F.col("source_page").alias("url"), "reason"
     )
@@ -303,7 +327,7 @@ def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detail page's product table as (attribute, value) rows."""
-    fields = Crawl.read(spark, tables_dir).detail_fields
+    fields = Crawl.read(spark, tables_dir).detail_page_fields
     return fields.where(F.col("table_error").isNull()).select(
         "page_id", F.explode("attributes").alias("kv")
     ).select("page_id", "kv.attribute", "kv.value")
@@ -311,18 +335,18 @@ def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_table_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail pages whose product table has a row without th or td."""
-    fields = Crawl.read(spark, tables_dir).detail_fields
+    fields = Crawl.read(spark, tables_dir).detail_page_fields
     return fields.where(F.col("table_error").isNotNull()).select("page_id", F.col("table_error").alias("reason"))
 
 
 def product_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detail page's description paragraph, '' when absent."""
-    return Crawl.read(spark, tables_dir).detail_fields.select("page_id", "description")
+    return Crawl.read(spark, tables_dir).detail_page_fields.select("page_id", "description")
 
 
 def breadcrumb_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detail page's category: its last linked breadcrumb, else 'Unknown'."""
-    return Crawl.read(spark, tables_dir).detail_fields.select("page_id", "category")
+    return Crawl.read(spark, tables_dir).detail_page_fields.select("page_id", "category")
 
 
 def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,14 +358,14 @@ def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_detail_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing item with the page id of its detail page on the same crawl day."""
     crawl = Crawl.read(spark, tables_dir)
-    items = crawl.listing_items.where(F.col("reason").isNull()).select("page_id", "item_no", "crawl_date", "detail_url")
+    items = crawl.numbered_items.where(F.col("reason").isNull()).select("page_id", "item_no", "crawl_date", "detail_url")
     return crawl.items_with_detail(items).select("page_id", "item_no", "crawl_date", "detail_url", "detail_page_id")
 
 
 def parse_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing item completed with its detail page into a 16-column web record."""
     crawl = Crawl.read(spark, tables_dir)
-    items = crawl.listing_items.where(F.col("reason").isNull()).drop("reason")
+    items = crawl.numbered_items.where(F.col("reason").isNull()).drop("reason")
     built = crawl.complete(items)
     return built.where(F.col("reason").isNull()).select(
         "page_id", "item_no", "title", "price_gbp", "rating", "availability", "availability_count",
@@ -501,11 +525,12 @@ def crawl_resume(spark: SparkSession, tables_dir: str, crawl_day: str | dt.date
     """Listing and detail URLs of a crawl day still lacking a usable page."""
     crawl = Crawl.read(spark, tables_dir)
     day = as_date(crawl_day) or max(crawl.crawl_days)
-    done = crawl.usable_pages.where(F.col("crawl_date") == F.lit(day)).select("url").distinct()
+    crawl = crawl.of_day(day)
+    done = crawl.usable_pages.select("url").distinct()
     targets = listing_urls(crawl.sites)
     listing_todo = targets.join(done, "url", "left_anti").groupBy("url").agg(F.min("site_id").alias("site_id"))
     done_listings = targets.join(done, "url", "left_semi").select("url", "site_id")
-    items = crawl.listing_items.where((F.col("crawl_date") == F.lit(day)) & F.col("reason").isNull())
+    items = crawl.listing_items.where(F.col("reason").isNull())
     detail = (
         items.select(F.col("source_page").alias("url"), "detail_url")
         .join(done_listings, "url")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 # A quoted empty field reads as this marker first, so it can be told apart
 # from an unquoted empty field (NULL) and then restored to ''.
@@ -56,20 +57,19 @@ def read_bronze_csv(
 def read_bronze_json_lines(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Landed JSON-lines snapshots as raw lines: (source_file, line_no, landed_at, value).
 
-    Lines are numbered within each file; ``landed_at`` is the file's
-    modification time. Parsing and quarantine happen downstream. Each file
-    is read by one task, so this suits snapshots written by this library's
-    own sinks, whose files are bounded by the writing task's output.
+    Lines are numbered from 1 within each file; ``landed_at`` is the file's
+    modification time. Large files are read in splits: each split counts its
+    own lines, and the counts of the earlier splits of the file are added.
+    Parsing and quarantine happen downstream.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
-        f"{root.rstrip('/')}/{dataset}"
-    )
-    parts = F.split(F.decode("content", "UTF-8"), "\n")
-    # A file ending in a newline has an empty last split, which is not a line.
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
-    text = raw.where(~F.col("path").rlike(r"/(_|\.)[^/]*$")).select(
-        F.col("path").alias("source_file"), F.col("modificationTime").alias("landed_at"), lines.alias("_lines")
-    )
-    return text.select("source_file", "landed_at", F.posexplode("_lines").alias("_pos", "value")).select(
-        "source_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "landed_at", "value"
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(f"{root.rstrip('/')}/{dataset}")
+    split = ["source_file", "split_start"]
+    lines = text.select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), "value", F.monotonically_increasing_id().alias("at"),
     )
+    # Lines of a split are numbered without a gap, since one task reads them in a row.
+    counts = lines.groupBy(*split).agg(F.min("at").alias("first_at"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*split, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_at") + 1).alias("shift"))
+    return lines.join(starts, split).select("source_file", (F.col("at") + F.col("shift")).alias("line_no"), "landed_at", "value")

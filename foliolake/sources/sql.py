@@ -1,67 +1,16 @@
-"""The SQL source over JDBC: partitioned reads and table replacement.
-
-Reads split the table into disjoint ISBN ranges (``predicates``), so several
-executors read the database at once; the lookup join runs inside the
-database when asked. Writes replace a table with the column types Spark's
-dialect picks (text may become CLOB), so queries cast text to VARCHAR
-wherever the database compares it.
-"""
+"""The SQL source: the two lookup tables of a database, read in parallel and replaced whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-
-def text(column: str, width: int = 4000) -> str:
-    """A text column as comparable VARCHAR (Spark creates names quoted, lower case)."""
-    return f'CAST({column} AS VARCHAR({width}))'
-
-
-# Query of the lookup join, run by the database itself.
+#: The lookup join, run by the database itself; ``{key}`` is a further column to split the read on.
 PUBLISHER_LOOKUP_QUERY = (
-    f'SELECT {text('m."isbn"')} AS "isbn", {text('m."publisher"')} AS "publisher", '
-    f'{text('p."publisher_country"')} AS "publisher_country", {text('p."language"')} AS "language" '
-    f'FROM books_metadata m LEFT JOIN publisher_metadata p ON {text('m."publisher"')} = {text('p."publisher"')}'
+    "SELECT m.isbn, m.publisher, p.publisher_country, p.language{key} "
+    "FROM books_metadata m LEFT JOIN publisher_metadata p ON m.publisher = p.publisher"
 )
 
 
-def derby_url(path: str, create: bool = False) -> str:
-    """JDBC URL of an embedded Derby database folder (local and test use)."""
-    return f"jdbc:derby:{path}" + (";create=true" if create else "")
-
-
-def isbn_range_predicates(column: str = 'CAST("isbn" AS VARCHAR(4000))', splits: str = "123456789") -> list[str]:
-    """Disjoint predicates covering every value of a text column, NULL included."""
-    first = f"{column} IS NULL OR {column} < '{splits[0]}'"
-    middle = [f"{column} >= '{a}' AND {column} < '{b}'" for a, b in zip(splits, splits[1:])]
-    return [first, *middle, f"{column} >= '{splits[-1]}'"]
-
-
-def _props(url: str, properties: dict[str, str] | None) -> dict[str, str]:
-    props = dict(properties or {})
-    if url.startswith("jdbc:derby:"):
-        props.setdefault("driver", DERBY_DRIVER)
-    return props
-
-
-def read_sql(
-    spark: SparkSession,
-    url: str,
-    query: str,
-    predicates: list[str] | None = None,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Rows of ``query`` (a table name or a SELECT), read in one partition per predicate."""
-    table = query if not query.lstrip().upper().startswith("SELECT") else f"({query}) q"
-    return spark.read.jdbc(url, table, predicates=predicates or isbn_range_predicates(), properties=_props(url, properties))
-
-
-def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Replace ``table`` with the rows of ``df``."""
-    df.write.mode("overwrite").jdbc(url, table, properties=_props(url, properties))
-
-
 class SqlSource:
     """A SQL database holding books_metadata and publisher_metadata."""
 
@@ -77,21 +26,46 @@ class SqlSource:
 
 
 class JdbcSource(SqlSource):
-    """A server database reached over JDBC."""
+    """A server database reached over JDBC.
 
-    def __init__(self, url: str, properties: dict[str, str] | None = None):
+    ``key`` names an indexed whole-number column of ``books_metadata`` without
+    large gaps. Reads of that table and of the lookup join are then split into
+    ``partitions`` ranges of it; without a key, one connection reads all.
+    Text keeps the length and type that the database gives it.
+    """
+
+    def __init__(self, url: str, properties: dict[str, str] | None = None, key: str | None = None, partitions: int = 16):
         self.url = url
-        self.properties = properties
+        self.properties = dict(properties or {})
+        self.key = key
+        self.partitions = partitions
+
+    def _read(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) q", properties=self.properties)
+
+    def _read_ranges(self, spark: SparkSession, query: str) -> DataFrame:
+        low, high = self._read(spark, f"SELECT MIN({self.key}) AS low, MAX({self.key}) AS high FROM books_metadata").first()
+        if low is None:
+            return self._read(spark, query)
+        return spark.read.jdbc(
+            self.url, f"({query}) q", column=self.key, lowerBound=int(low), upperBound=int(high) + 1,
+            numPartitions=self.partitions, properties=self.properties,
+        )
 
     def lookup_rows(self, spark: SparkSession) -> DataFrame:
-        return read_sql(spark, self.url, PUBLISHER_LOOKUP_QUERY, properties=self.properties)
+        if self.key is None:
+            return self._read(spark, PUBLISHER_LOOKUP_QUERY.format(key=""))
+        return self._read_ranges(spark, PUBLISHER_LOOKUP_QUERY.format(key=f", m.{self.key}")).drop(self.key)
 
     def read_table(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        cols = ", ".join(f'{text(chr(34) + c.split()[0] + chr(34))} AS "{c.split()[0]}"' for c in schema.split(","))
-        return read_sql(spark, self.url, f"SELECT {cols} FROM {table}", predicates=["1 = 1"], properties=self.properties)
+        names = [column.split()[0] for column in schema.split(",")]
+        if self.key is None or table != "books_metadata":
+            return self._read(spark, f"SELECT {', '.join(names)} FROM {table}")
+        columns = dict.fromkeys([*names, self.key])
+        return self._read_ranges(spark, f"SELECT {', '.join(columns)} FROM {table}").select(*names)
 
     def replace_table(self, df: DataFrame, table: str) -> None:
-        replace_table(df, self.url, table, self.properties)
+        df.write.mode("overwrite").jdbc(self.url, table, properties=self.properties)
 
 
 class SQLiteSource(SqlSource):

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.plans.crawl import Crawl, parse_detail, parse_listing, usable
+from foliolake.plans.crawl import Crawl, parse_detail, parse_site_listing, usable
 from foliolake.schemas import CRAWLED_PAGES, WEB_RECORD
 
 
@@ -72,7 +72,7 @@ def process_batch(batch: DataFrame, batch_id: int, sites: DataFrame, paths: Page
     )
     meta.write.mode("overwrite").parquet(f"{paths.meta}/batch={batch_id}")
     good = batch.where(usable(batch))
-    parse_listing(good).write.mode("overwrite").parquet(f"{paths.listing}/batch={batch_id}")
+    parse_site_listing(good, sites).write.mode("overwrite").parquet(f"{paths.listing}/batch={batch_id}")
     parse_detail(good).write.mode("overwrite").parquet(f"{paths.detail}/batch={batch_id}")
 
     days = [r[0] for r in spark.read.parquet(f"{paths.meta}/batch={batch_id}").select("crawl_date").distinct().collect()]

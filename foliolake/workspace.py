@@ -69,13 +69,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Redistribute round-robin when a scan yields fewer partitions than task slots.
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Deal rows evenly to as many tasks as the session setting ``foliolake.parse.partitions`` names.
 
-    For CPU-heavy per-row work (parsing pages or JSON) right after a scan of
-    few large files; wide scans are left where they are read.
+    Parsing pages is slow next to reading them. Set it where the pages are
+    stored in few large row groups, which Spark can't split; without it, rows
+    are parsed where they are scanned and pages never cross a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots * 2)
-    return df
+    partitions = df.sparkSession.conf.get("foliolake.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -174,3 +174,16 @@ def test_page_links_and_parts_agree(spark, shop):
     assert {r["value"] for r in attrs if r["value"] == "£9.99"}
     cats = {r["category"] for r in crawl.breadcrumb_category(spark, folder).collect()}
     assert "Unknown" in cats and "Cat 1" in cats
+
+
+def test_pages_count_whatever_their_urls_end_in(spark, tmp_path):
+    start = "https://other.test/all.html"
+    item = product(1)
+    listing = listing_html([item]).replace("item-1/index.html", "book-1.htm")
+    at = dt.datetime(2026, 5, 5, 2, 0, tzinfo=dt.timezone.utc)
+    pages = [(1, 1, start, DAY1, at, 200, listing), (2, 1, "https://other.test/book-1.htm", DAY1, at, 200, detail_html(item))]
+    folder = write_tables(spark, str(tmp_path), catalog_sites=[(1, start, 1)], crawled_pages=pages)
+    got = crawl.web_extract(spark, folder).collect()
+    assert [(r["upc"], r["category"], r["price_incl_tax_gbp"]) for r in got] == [("u1", "Cat 1", round(item["price"] + 0.01, 2))]
+    assert crawl.web_extract_quarantine(spark, folder).count() == 0
+    assert crawl.parse_listing_pages(spark, folder).count() == 0

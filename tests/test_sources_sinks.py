@@ -64,6 +64,24 @@ def test_json_snapshot_is_ascii_with_nulls(spark, work_dir):
     assert lines[0]["value"] == '{"title":"Caf\\u00E9","price_gbp":null,"ingestion_date":"2026-05-07"}'
 
 
+def test_json_lines_of_split_files_are_numbered_in_order(spark, work_dir):
+    os.makedirs(f"{work_dir}/books_web/day=1")
+    written = {}
+    for name, count in (("a.json", 5000), ("b.json", 3)):
+        written[name] = [f'{{"n":{i}}}' if i % 7 else "" for i in range(1, count + 1)]
+        with open(f"{work_dir}/books_web/day=1/{name}", "w") as out:
+            out.write("\n".join(written[name]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_bronze_json_lines(spark, work_dir, "books_web").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, expected in written.items():
+        got = sorted((r["line_no"], r["value"]) for r in lines if r["source_file"].endswith(name))
+        assert got == list(enumerate(expected, start=1))
+
+
 def test_partitioned_csv_names(spark, work_dir):
     df = spark.createDataFrame(
         [(D1, "a/b", 1), (D1, "a:b", 2), (D1, None, 3), (D1, "x.", 4), (D1, "...", 5)],
