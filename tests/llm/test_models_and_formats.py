@@ -102,15 +102,37 @@ def test_language_model_sums_to_one(spark):
     follow = ["a b", *[f"a b {w}" for w in "abcdef"], "a b unknown", "a", "a unknown"]
     scores = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(list(enumerate(follow)), "doc_id long, text string"), model).collect()}
     assert [scores[i].n_tokens for i in range(len(follow))] == [3, *[4] * 7, 2, 3]
-    log_class = np.log10(model.lexicon.class_frequency())
+    log_class = model.lexicon.log_frequency(model.lexicon.counts)  # of the unknown word too
     n = len(log_class)
     for first in range(1, n):
         pairs = language_model.spread(first << language_model.ID_BITS | np.arange(n))
         at = np.minimum(np.searchsorted(model.top_keys, pairs), len(model.top_keys) - 1)
-        gain = np.where(model.top_keys[at] == pairs, model.gain(pairs, np.maximum(model.top_counts[at], 1), log_class), 0)
+        gain = np.where(model.top_keys[at] == pairs, model.gain(pairs, np.maximum(model.top_counts[at], 1)), 0)
         assert (10 ** (model.log_backoff[first] + log_class + gain)).sum() == pytest.approx(1)
 
 
+def test_rare_words_have_pairs_of_their_own(spark):
+    filler = spark.range(1).select(F.expr("repeat('x ', 600000)").alias("text"))
+    texts = filler.union(spark.createDataFrame([("left right",), ("up down",)], "text string"))
+    asked = spark.createDataFrame([(0, "left right"), (1, "left down")], "doc_id long, text string")
+    for most_frequent in (language_model.MOST_FREQUENT, 1):
+        model = language_model.train_model(texts, most_frequent=most_frequent)
+        seen, unseen = (r.score for r in language_model.score_texts(asked, model).orderBy("doc_id").collect())
+        assert seen > unseen + 3
+
+
+def test_scores_do_not_depend_on_which_words_are_frequent(spark):
+    pick = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(pick.choices(words, [1 / (i + 1) for i in range(40)], k=15)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts[:30], "w1 new w39 w38", "", "w30 " + texts[3]])), "doc_id long, text string")
+    train = spark.createDataFrame([(t,) for t in texts], "text string")
+    results = [language_model.score_texts(docs, language_model.train_model(train, most_frequent=n)).orderBy("doc_id").collect() for n in (100, 6, 0)]
+    for other in results[1:]:
+        for a, b in zip(results[0], other, strict=True):
+            assert tuple(a) == pytest.approx(tuple(b))
+
+
 def test_toxic_examples_are_recognised(spark):
     pick = random.Random(7)
     plain = lambda: " ".join(pick.choice("red blue stone river cloud tree bird".split()) for _ in range(20))
