@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over the words
-that tell toxic examples from others. The examples form an inverted index in
-blocks: for each word, a block states the largest weight it holds. These
-maxima bound the similarity of a whole block, so a search reads the most
-promising blocks and stops when no other can hold a nearer example.
+Texts are compared by the cosine of their TF-IDF vectors over all words that
+the examples contain. Words that occur in toxic examples far more often than
+in others weigh more, so that an insult in a long text still decides. Every
+text is compared with every example: over common words by a matrix product,
+over all others by posting lists.
 
 The nearest examples vote, each with a weight that falls with its distance. A
 logistic curve, fitted to the votes that the examples get from one another,
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,43 +28,110 @@ from foliolake.workspace import read_table
 
 #: Labelled texts that the classifier learns from, chosen by hashed id where there are more.
 MOST_EXAMPLES = 20_000
-#: Words compared: at most so many, in at least so many examples, with at least this chi-square against the label.
-MOST_WORDS, LEAST_EXAMPLES, LEAST_CHI_SQUARE = 256, 10, 30.0
+#: A chi-square against the label that words also reach by chance, and examples added to each word's count for it.
+CHANCE, ADDED = 10.0, 3
+#: Words in more than this share of the examples are compared by a matrix product.
+COMMON = 0.05
 NEIGHBOURS = 15
-BLOCK = 64
+TEXTS_AT_ONCE = 128
+ENTRIES_AT_ONCE = 1 << 19
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Unit TF-IDF vectors of the examples, similar ones side by side, and each block's largest weight per word."""
+    """Unit vectors of the examples as posting lists: for each word, the examples that contain it and its weight there."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    vectors: np.ndarray
-    block_max: np.ndarray
+    words: np.ndarray
+    factors: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray) -> ExampleIndex:
-        order = np.lexsort([ids, *vectors.T[::-1]])
-        ids, toxic, vectors = ids[order], toxic[order], vectors[order]
-        starts = np.arange(0, len(ids), BLOCK)
-        return cls(ids, toxic, vectors, np.maximum.reduceat(vectors, starts) if len(ids) else vectors)
-
-    def nearest(self, query: np.ndarray, n: int, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(positions, cosines) of the ``n`` nearest examples; ties go to the smaller position. ``but`` is left out."""
-        words = np.flatnonzero(query)
-        bounds = self.block_max[:, words] @ query[words]
-        at, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(at) == n and bounds[block] < cosines[-1]:
-                break
-            rows = np.arange(block * BLOCK, min(len(self.ids), block * BLOCK + BLOCK))
-            at = np.concatenate([at, rows[rows != but] if but is not None else rows])
-            cosines = np.concatenate([cosines, self.vectors[at[len(cosines) :]][:, words] @ query[words]])
-            best = np.lexsort([at, -cosines.round(12)])[:n]
-            at, cosines = at[best], cosines[best]
-        near = cosines > 0
-        return at[near], cosines[near]
+    def build(cls, ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> ExampleIndex:
+        """``lengths`` tells how many different words, with counts, each example has."""
+        order = np.argsort(ids)
+        place = np.empty(len(ids), np.int32)
+        place[order] = np.arange(len(ids), dtype=np.int32)
+        owner, words = np.repeat(place, lengths), np.unique(hashes)
+        ids, toxic, share = ids[order], toxic[order], toxic.mean() if len(ids) else 0
+        # In pieces, since there are millions of entries.
+        pieces = [slice(i, i + ENTRIES_AT_ONCE) for i in range(0, len(hashes), ENTRIES_AT_ONCE)]
+        at, weights = np.empty(len(hashes), np.int32), np.empty(len(hashes), np.float32)
+        n, n_toxic, squares = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(ids))
+        for p in pieces:
+            at[p] = np.searchsorted(words, hashes[p])
+            n += np.bincount(at[p], minlength=len(words))
+            n_toxic += np.bincount(at[p], toxic[owner[p]], len(words))
+        chi_square = np.maximum(n_toxic - n * share, 0) ** 2 / ((n + ADDED) * max(share * (1 - share), 1e-9))
+        factors = (np.log((1 + len(ids)) / (1 + n)) + 1) * (1 + np.sqrt(np.maximum(chi_square - CHANCE, 0)))
+        for p in pieces:
+            weight = (1 + np.log(counts[p])) * factors[at[p]]
+            squares += np.bincount(owner[p], weight**2, len(ids))
+            weights[p] = weight
+        for p in pieces:
+            weights[p] /= np.sqrt(squares)[owner[p]]
+        order = np.argsort(at, kind="stable")
+        return cls(ids, toxic, words, factors, np.concatenate([[0], np.cumsum(n)]), owner[order], weights[order])
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """(each word's row in the matrix or -1, weights of common words by example)."""
+        n = np.diff(self.starts)
+        words = np.flatnonzero(n > COMMON * len(self.ids))
+        rows = np.full(len(self.words), -1)
+        rows[words] = np.arange(len(words))
+        matrix = np.zeros((len(words), len(self.ids)), np.float32)
+        at = _ranges(self.starts[words], n[words])
+        matrix[np.repeat(np.arange(len(words)), n[words]), self.examples[at]] = self.weights[at]
+        return rows, matrix
+
+    def nearest(self, hashes: np.ndarray, lengths: np.ndarray, but: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(positions, cosines) of the nearest examples for each text, given all its words.
+
+        Cosines have five decimals; ties go to the smaller id. ``but`` has an id for each text that is left out.
+        """
+        ends = np.cumsum(lengths)
+        for first in range(0, len(lengths), TEXTS_AT_ONCE):
+            some = slice(first, first + TEXTS_AT_ONCE)
+            asked = hashes[ends[first] - lengths[first] : ends[some][-1]]
+            cosines = self._cosines(asked, lengths[some])
+            if but is not None:
+                cosines[np.arange(len(cosines)), np.searchsorted(self.ids, but[some])] = 0
+            for row in cosines:
+                least = np.partition(row, -NEIGHBOURS)[-NEIGHBOURS] if len(row) > NEIGHBOURS else 0
+                at = np.flatnonzero((row >= least - 1e-5) & (row > 0))
+                near = row[at].astype(np.float64).round(5)
+                best = np.lexsort([at, -near])[:NEIGHBOURS]
+                yield at[best], near[best]
+
+    def _cosines(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        rows, matrix = self.common
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        found = self.words[at] == hashes
+        keys, n = np.unique(np.repeat(np.arange(len(lengths)), lengths)[found] * len(self.words) + at[found], return_counts=True)
+        text, word = np.divmod(keys, len(self.words))
+        weights = (1 + np.log(n)) * self.factors[word]
+        weights /= np.sqrt(np.bincount(text, weights**2, len(lengths)))[text]
+        common = rows[word] >= 0
+        asked = np.zeros((len(lengths), len(matrix)), np.float32)
+        asked[text[common], rows[word[common]]] = weights[common]
+        cosines = asked @ matrix
+        text, word, weights = text[~common], word[~common], weights[~common]
+        edges = np.searchsorted(text, np.arange(len(lengths) + 1))
+        for i, row in enumerate(cosines):
+            words = word[edges[i] : edges[i + 1]]
+            n = self.starts[words + 1] - self.starts[words]
+            at = _ranges(self.starts[words], n)
+            row += np.bincount(self.examples[at], self.weights[at] * np.repeat(weights[edges[i] : edges[i + 1]], n), len(row))
+        return cosines
 
 
 def distance_vote(cosines: np.ndarray, toxic: np.ndarray, prior: float) -> float:
@@ -82,48 +150,27 @@ def fit_logistic(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 1e-6), float(w[1])
 
 
-def telling_words(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that occur in toxic examples far more often than in others."""
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch["toxic"].to_numpy()
-            for first, hashes, lengths in hash_words(batch["text"], PUNCTUATION):
-                pairs = np.unique(np.stack([np.repeat(np.arange(len(lengths)), lengths).astype(np.uint64), hashes]), axis=1)
-                words, at, n = np.unique(pairs[1], return_inverse=True, return_counts=True)
-                n_toxic = np.bincount(at, toxic[first + pairs[0].astype(np.int64)], len(words)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.array(n_toxic)], names=["word", "n", "n_toxic"])
-
-    total, n_toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < n_toxic < total:
-        return np.zeros(0, np.uint64)
-    share = n_toxic / total
-    counts = examples.select("text", "toxic").mapInArrow(occurrences, "word long, n long, n_toxic long").groupBy("word")
-    counts = counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    excess = F.col("n_toxic") - F.col("n") * share
-    chi_square = excess * excess / (F.col("n") * share * (1 - share) * (1 - F.col("n") / (total + 1)))
-    best = counts.where((F.col("n") >= LEAST_EXAMPLES) & (excess > 0)).withColumn("chi_square", chi_square)
-    best = best.where(F.col("chi_square") >= LEAST_CHI_SQUARE).orderBy(F.desc("chi_square"), "word").limit(MOST_WORDS)
-    return np.sort(best.toPandas()["word"].to_numpy(np.int64).view(np.uint64))
-
-
-def count_telling_words(documents: DataFrame, words: np.ndarray) -> DataFrame:
-    """(doc_id, words, counts) for every text; ``words`` holds positions in the word list."""
-    shared = documents.sparkSession.sparkContext.broadcast(words)
+def index_examples(examples: DataFrame) -> ExampleIndex:
+    """Index labelled texts (doc_id, text, toxic), of which there are few enough for one process."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
             for first, hashes, lengths in hash_words(batch["text"], PUNCTUATION):
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                found = np.flatnonzero(known[at] == hashes) if len(known) else np.zeros(0, np.int64)
-                owner = np.repeat(np.arange(len(lengths)), lengths)[found]
-                keys, n = np.unique(owner * MOST_WORDS + at[found], return_counts=True)
-                offsets = pa.array(np.searchsorted(keys, np.arange(len(lengths) + 1) * MOST_WORDS).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(v.astype(np.int32))) for v in (keys % MOST_WORDS, n)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(lengths)), *lists], names=["doc_id", "words", "counts"])
-
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, words array<int>, counts array<int>")
+                words, at = np.unique(hashes, return_inverse=True)
+                keys, n = np.unique(np.repeat(np.arange(len(lengths)), lengths) * len(words) + at, return_counts=True)
+                offsets = pa.array(np.searchsorted(keys, np.arange(len(lengths) + 1) * len(words)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (words[keys % max(len(words), 1)].view(np.int64), n.astype(np.int32))]
+                known = [batch[c].slice(first, len(lengths)) for c in ("doc_id", "toxic")]
+                yield pa.RecordBatch.from_arrays([*known, *lists], names=["doc_id", "toxic", "words", "counts"])
+
+    rows = examples.select("doc_id", "text", "toxic").mapInArrow(count, "doc_id long, toxic long, words array<long>, counts array<int>").toArrow()
+    flat = lambda c, kind: np.concatenate([np.zeros(0, kind), *(chunk.flatten().to_numpy() for chunk in rows[c].chunks)])
+    ids, toxic = rows["doc_id"].to_numpy().copy(), rows["toxic"].to_numpy().astype(float)
+    lengths = pa.compute.list_value_length(rows["words"]).to_numpy().copy()
+    hashes, counts = flat("words", np.int64).view(np.uint64), flat("counts", np.int32)
+    del rows
+    pa.default_memory_pool().release_unused()
+    return ExampleIndex.build(ids, toxic, lengths, hashes, counts)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", evidence: int = 3) -> DataFrame:
@@ -131,62 +178,39 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 
     ``labels`` (doc_id and a 0/1 column) are the only labels used; null ones
     are ignored. ``nearest`` lists examples that decided, with cosine and label.
-    Texts without a telling word, empty and null ones among them, have no
-    neighbours: their score is the share of toxic examples of that kind.
+    Texts that share no word with any example, empty and null ones among them,
+    have no neighbours: the share of toxic examples is their only vote.
     Without examples of both kinds every score is 0. Document ids must be unique.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     chosen = labels.where(F.col(label).isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("long").alias("toxic"))
     chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES), "toxicity-examples")
     examples = stored(texts.join(F.broadcast(chosen), "doc_id"), "toxicity-texts")  # MOST_EXAMPLES rows of two numbers
-    words = telling_words(examples)
-    counted = stored(count_telling_words(texts, words), "toxicity-words")
-
-    n_docs = counted.count()
-    in_docs = np.zeros(MOST_WORDS)
-    for row in counted.select(F.explode("words").alias("w")).groupBy("w").count().collect():
-        in_docs[row["w"]] = row["count"]
-    idf = np.log((1 + n_docs) / (1 + in_docs)) + 1
-
-    def vector(at: np.ndarray, n: np.ndarray) -> np.ndarray:
-        row = np.zeros(MOST_WORDS)
-        row[at] = (1 + np.log(n)) * idf[at]
-        return row / (np.sqrt(row @ row) or 1)
-
-    rows = counted.join(F.broadcast(chosen), "doc_id").toPandas()
-    vectors = np.array([vector(w, n) for w, n in zip(rows["words"], rows["counts"], strict=True)]).reshape(-1, MOST_WORDS)
-    ids, toxic = rows["doc_id"].to_numpy(np.int64), rows["toxic"].to_numpy(np.float64)
-    bare = ~vectors.any(axis=1)
-    bare_score = float((toxic[bare].sum() + 0.01) / (bare.sum() + 1)) if 0 < toxic.sum() < len(toxic) else 0.0
-    index = ExampleIndex.build(ids[~bare], toxic[~bare], vectors[~bare])
-    prior = float(toxic.mean()) if len(toxic) else 0.0
-    own = [index.nearest(v, NEIGHBOURS, but=i) for i, v in enumerate(index.vectors)]
-    votes = np.array([distance_vote(c, index.toxic[at], prior) for at, c in own])
-    curve = fit_logistic(votes, index.toxic) if len(votes) else (1.0, 0.0)
-    shared = documents.sparkSession.sparkContext.broadcast((index, idf))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, _ = shared.value
-        known: dict[tuple, tuple] = {}
+    index = index_examples(examples)
+    kind = "array<struct<doc_id: long, cosine: double, label: int>>"
+    if not 0 < index.toxic.sum() < len(index.ids) or not len(index.words):
+        return texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), F.array().cast(kind).alias("nearest"))
+    prior = float(index.toxic.mean())
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+
+    def votes(batches: Iterator[pa.RecordBatch], among_examples: bool) -> Iterator[pa.RecordBatch]:
+        index = shared.value
         for batch in batches:
-            out = []
-            for doc_id, at, n in zip(*(batch[c].to_pylist() for c in ("doc_id", "words", "counts")), strict=True):
-                if not at or not len(index.ids):
-                    out.append((doc_id, bare_score, []))
-                    continue
-                text = (*at, *n)
-                if text not in known:
-                    near, cosines = index.nearest(vector(np.array(at), np.array(n)), NEIGHBOURS)
-                    vote = distance_vote(cosines, index.toxic[near], prior)
-                    value = 1 / (1 + np.exp(-np.clip(curve[0] * (vote - 0.5) + curve[1], -30, 30)))
-                    found = zip(index.ids[near], cosines, index.toxic[near], strict=True)
-                    known[text] = float(value), [{"doc_id": int(i), "cosine": float(c), "label": int(t)} for i, c, t in list(found)[:evidence]]
-                out.append((doc_id, *known[text]))
-            ids, scores, nearest = zip(*out, strict=True) if out else ([], [], [])
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(scores, pa.float64()), pa.array(nearest, kind)], names=["doc_id", "score", "nearest"])
-
-    scored = counted.mapInArrow(score, "doc_id long, score double, nearest array<struct<doc_id: long, cosine: double, label: int>>")
+            for first, hashes, lengths in hash_words(batch["text"], PUNCTUATION):
+                ids = batch["doc_id"].slice(first, len(lengths))
+                found, nearest = [], []
+                for at, cosines in index.nearest(hashes, lengths, ids.to_numpy() if among_examples else None):
+                    found.append(distance_vote(cosines, index.toxic[at], prior))
+                    best = zip(index.ids[at[:evidence]], cosines, index.toxic[at[:evidence]])
+                    nearest.append([{"doc_id": int(i), "cosine": float(c), "label": int(t)} for i, c, t in best])
+                to = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.float64()), pa.array(nearest, to)], names=["doc_id", "vote", "nearest"])
+
+    schema = f"doc_id long, vote double, nearest {kind}"
+    own = examples.select("doc_id", "text").mapInArrow(lambda b: votes(b, True), schema).select("doc_id", "vote").toArrow().sort_by("doc_id")
+    slope, offset = fit_logistic(own["vote"].to_numpy(), index.toxic)
+    scored = texts.mapInArrow(lambda b: votes(b, False), schema)
+    scored = scored.withColumn("score", 1 / (1 + F.exp(-(slope * (F.col("vote") - 0.5) + offset))))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest")
 
 

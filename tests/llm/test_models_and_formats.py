@@ -142,3 +142,16 @@ def test_toxic_examples_are_recognised(spark):
     out = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
     assert all(out[i].predicted == (i % 5 == 0) for i in range(400)) and out[900].predicted == out[901].predicted == 0
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("score != 0").count() == 0
+
+
+def test_every_text_with_words_is_compared(spark):
+    pick = random.Random(9)
+    plain = lambda n: " ".join(f"w{pick.randrange(300)}" for _ in range(n))
+    # Made up: an insult that occurs in a single example, far below any count that would show it is one.
+    rows = [(i, plain(30)) for i in range(60)] + [(100, "you utter wazzock go away"), (101, "You utter wazzock, go away!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 12 == 0)) for i in range(50)] + [(100, 1)], "doc_id long, toxic int")
+    out = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(r.nearest for r in out.values())
+    assert (out[101].nearest[0].doc_id, out[101].nearest[0].cosine, out[101].nearest[0].label) == (100, 1.0, 1)
+    assert out[101].score > max(out[i].score for i in range(50, 60))
