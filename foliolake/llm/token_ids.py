@@ -14,6 +14,9 @@ import os
 import numpy as np
 import tiktoken
 
+#: The vocabulary's only special token. It has its own id wherever a text contains it.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words a worker remembers before it starts anew: some 200 MB.
@@ -38,7 +41,8 @@ class Encoder(dict):
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.bpe = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={}
+            "byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs},
+            special_tokens={END_OF_TEXT: END_OF_TEXT_ID},
         )
 
     def encode(self, text: str) -> bytes:
@@ -55,6 +59,8 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes()
         words = text.split(" ")
         try:
             return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))

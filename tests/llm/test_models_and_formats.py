@@ -47,9 +47,8 @@ def test_bloom_cascade_is_exact_on_its_universe(spark):
 
 def test_token_ids_equal_the_tokenizer(spark):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     fast = encoder(read_ranks())
-    for text in ["", " ", "a  b", " lead", "trail ", "it's  1,234.5\n\n x", "tab \t y", "Grüße 東京 \u00a0z", "<|endoftext|> end"]:
+    for text in ["", " ", "a  b", " lead", "trail ", "it's  1,234.5\n\n x", "tab \t y", "Grüße 東京 \u00a0z", "<|endoftext|> end", "a <|endoftext|><|endoftext|>b"]:
         assert np.frombuffer(fast.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
