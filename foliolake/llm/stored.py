@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from foliolake.workspace import new_work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once and read it back: lineage ends here, and later plans know its size."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

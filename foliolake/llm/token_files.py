@@ -111,7 +111,7 @@ def write_token_files(documents: DataFrame, path: str, end_id: int = END_ID, tok
     first. No documents give empty tables.
     """
     spark = documents.sparkSession
-    tokens = stored(tokenize(documents, end_id, tokenizer_dir), "token-ids")
+    tokens = stored(tokenize(documents, end_id, tokenizer_dir), "token-ids", "zstd")
     rank_ids(tokens).write.parquet(f"{path}/vocabulary")
     vocabulary = spark.read.parquet(f"{path}/vocabulary").toArrow()
     ranks = np.zeros(max(vocabulary["id"].to_pylist(), default=0) + 1, np.uint32)
@@ -134,7 +134,7 @@ def write_token_files(documents: DataFrame, path: str, end_id: int = END_ID, tok
     packed = tokens.mapInArrow(pack, "doc_id long, n_tokens long, control binary, data binary")
     ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data")
     placed = ordered.mapInArrow(place, "doc_id long, file int, start long, n_tokens long, control binary, data binary")
-    placed.write.parquet(f"{path}/documents")
+    placed.write.parquet(f"{path}/documents", compression="zstd")
     files = spark.read.parquet(f"{path}/documents").groupBy("file").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # over one row per file
     files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")).write.parquet(f"{path}/starts")
