@@ -56,11 +56,13 @@ EXTRA_KEYS = 8
 #: Shared segments from which the first comparison looks at a pair.
 FIRST_LOOK = 3
 KEYS_PER_PART = 1 << 21
+#: Keys before its own that a row of the second comparison remembers.
+EARLIER_KEYS = 8
 #: Parities kept for a document, as longs of 64 bits.
 PARITIES = [f"parity_{i}" for i in range(8)]
 BAND_BITS = 6
 
-PARTS = "part int, docs array<long>, sets array<long>, n array<int>, keys array<long>"
+PARTS = "part int, docs array<long>, n array<int>, keys array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -158,10 +160,12 @@ def index_keys(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
-def shared_segments(texts: DataFrame) -> DataFrame:
-    """(key, id) for segment contents that different sets share; of equal sets, the smallest id stands for all."""
-    n_chars = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    n_parts = max(16, math.ceil(n_chars / 12 / KEYS_PER_PART))
+def shared_segments(texts: DataFrame, n_shingles: int) -> DataFrame:
+    """(key, id) for segment contents that several documents share.
+
+    ``texts`` has one document of each set; together they have ``n_shingles``.
+    """
+    n_parts = max(16, math.ceil(n_shingles / 2 / KEYS_PER_PART))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +177,6 @@ def shared_segments(texts: DataFrame) -> DataFrame:
                 ends = np.cumsum(sizes)
                 sets = [shingles[ends[i] - sizes[i] : ends[i]] for i in held]
                 found = [index_keys(s) for s in sets]
-                marks = np.array([mix(s.sum(keepdims=True) + np.uint64(len(s)))[0] for s in sets])
                 keys, owner = np.concatenate(found), np.repeat(np.arange(len(held)), [len(k) for k in found])
                 part = (keys >> np.uint64(BAND_BITS)) % np.uint64(n_parts)
                 order = np.argsort(part.astype(np.uint16) if n_parts < 65536 else part, kind="stable")
@@ -183,17 +186,13 @@ def shared_segments(texts: DataFrame) -> DataFrame:
                     of = owner[run]
                     starts = np.flatnonzero(np.diff(of, prepend=-1))
                     who = of[starts]
-                    rows.append((int(part[run[0]]), ids[first + held[who]], marks[who].view(np.int64), np.diff(starts, append=len(of)), keys[run].view(np.int64)))
-                types = [pa.int32(), *map(pa.list_, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["part", "docs", "sets", "n", "keys"])
+                    rows.append((int(part[run[0]]), ids[first + held[who]], np.diff(starts, append=len(of)), keys[run].view(np.int64)))
+                types = [pa.int32(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["part", "docs", "n", "keys"])
 
     def meet(table: pa.Table) -> pa.Table:
-        docs, sets, n, keys = (table[c].combine_chunks().flatten().to_numpy() for c in ("docs", "sets", "n", "keys"))
-        order = np.lexsort([docs, sets])
-        distinct, firsts, of = np.unique(sets[order], return_index=True, return_inverse=True)
-        smallest = np.empty(len(docs), np.int64)
-        smallest[order] = docs[order][firsts][of]
-        owner = np.repeat(smallest, n)
+        docs, n, keys = (table[c].combine_chunks().flatten().to_numpy() for c in ("docs", "n", "keys"))
+        owner = np.repeat(docs, n)
         order = np.lexsort([owner, keys])
         keys, owner = keys[order], owner[order]
         new = np.ones(len(keys), bool)
@@ -291,15 +290,19 @@ def linked_components(shared: DataFrame, texts: DataFrame, parities: DataFrame)
 
     placed = shared.join(components, "id")
     several = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    placed = stored(placed.join(several, "key", "left_semi").join(parities, "id"), "open-segments")
+    placed = placed.join(several, "key", "left_semi").join(parities, "id")
+    before = Window.partitionBy("id", "band").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
+    placed = stored(placed.withColumn("earlier", F.collect_list("key").over(before)), "open-segments")
     of_b = [f"{p}_b" for p in PARITIES]
     other = placed.select(
-        "key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"),
+        "key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"), F.col("earlier").alias("earlier_b"),
         *[F.col(p).alias(q) for p, q in zip(PARITIES, of_b, strict=True)],
     )
     in_band = F.col("band") == F.length(F.bin(F.greatest("n", "m"))) - 1
     apart = (F.col("component") < F.col("component_b")) & fits(F.col("n"), F.col("m")) & in_band & may_be_similar(PARITIES, of_b)
-    rest = placed.join(other, "key").where(apart).select(F.col("id").alias("a"), "b").distinct()
+    # Documents that share many keys have mostly met at one of the keys before: the first one they share is enough.
+    met = F.arrays_overlap("earlier", "earlier_b")
+    rest = placed.join(other, "key").where(apart & ~met).select(F.col("id").alias("a"), "b").distinct()
     second = stored(similar_pairs(rest, texts), "similar-pairs")
     return connected_components(nodes, links(first.unionByName(second)))
 
@@ -314,13 +317,15 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text")
     """
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sizes = stored(set_sizes(texts), "shingle-counts")
-    shared = stored(shared_segments(texts), "shared-segments")
+    same = ["n_shingles", "mark", "mark_2"]
+    copies = stored(sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "distinct-sets")
+    distinct = texts.join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    n_shingles = copies.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    shared = stored(shared_segments(distinct, n_shingles), "shared-segments")
     shared = stored(shared.join(sizes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).distinct(), "id"), "sized-segments")
     compared = stored(texts.withColumnRenamed("doc_id", "id").join(shared.select("id").distinct(), "id", "left_semi"), "compared-texts")
     parities = sizes.select(F.col("doc_id").alias("id"), *PARITIES).dropDuplicates(["id"])
     components = linked_components(stored(without_common(shared), "telling-segments"), compared, parities)
-    same = ["n_shingles", "mark", "mark_2"]
-    copies = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     known = copies.join(components, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     return sizes.join(known, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
