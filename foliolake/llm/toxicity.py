@@ -93,18 +93,20 @@ class ExampleIndex:
         matrix[np.repeat(np.arange(len(words)), n[words]), self.examples[at]] = self.weights[at]
         return rows, matrix
 
-    def nearest(self, hashes: np.ndarray, lengths: np.ndarray, but: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def nearest(self, hashes: np.ndarray, lengths: np.ndarray, but: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(positions, cosines) of the nearest examples for each text, given all its words.
 
-        Cosines have five decimals; ties go to the smaller id. ``but`` has an id for each text that is left out.
+        Cosines have five decimals; ties go to the smaller id. ``but`` has each text's own id: a text that is an
+        example itself is never its own neighbour.
         """
         ends = np.cumsum(lengths)
         for first in range(0, len(lengths), TEXTS_AT_ONCE):
             some = slice(first, first + TEXTS_AT_ONCE)
             asked = hashes[ends[first] - lengths[first] : ends[some][-1]]
             cosines = self._cosines(asked, lengths[some])
-            if but is not None:
-                cosines[np.arange(len(cosines)), np.searchsorted(self.ids, but[some])] = 0
+            own = np.minimum(np.searchsorted(self.ids, but[some]), len(self.ids) - 1)
+            examples = np.flatnonzero(self.ids[own] == but[some])
+            cosines[examples, own[examples]] = 0
             for row in cosines:
                 least = np.partition(row, -NEIGHBOURS)[-NEIGHBOURS] if len(row) > NEIGHBOURS else 0
                 at = np.flatnonzero((row >= least - 1e-5) & (row > 0))
@@ -177,7 +179,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     """(doc_id, score, predicted, nearest) for every document.
 
     ``labels`` (doc_id and a 0/1 column) are the only labels used; null ones
-    are ignored. ``nearest`` lists examples that decided, with cosine and label.
+    are ignored. A text's own label never counts for its score. ``nearest`` lists examples that decided, with cosine and label.
     Texts that share no word with any example, empty and null ones among them,
     have no neighbours: the share of toxic examples is their only vote.
     Without examples of both kinds every score is 0. Document ids must be unique.
@@ -193,13 +195,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     prior = float(index.toxic.mean())
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
-    def votes(batches: Iterator[pa.RecordBatch], among_examples: bool) -> Iterator[pa.RecordBatch]:
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
             for first, hashes, lengths in hash_words(batch["text"], PUNCTUATION):
                 ids = batch["doc_id"].slice(first, len(lengths))
                 found, nearest = [], []
-                for at, cosines in index.nearest(hashes, lengths, ids.to_numpy() if among_examples else None):
+                for at, cosines in index.nearest(hashes, lengths, ids.to_numpy()):
                     found.append(distance_vote(cosines, index.toxic[at], prior))
                     best = zip(index.ids[at[:evidence]], cosines, index.toxic[at[:evidence]])
                     nearest.append([{"doc_id": int(i), "cosine": float(c), "label": int(t)} for i, c, t in best])
@@ -207,9 +209,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
                 yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.float64()), pa.array(nearest, to)], names=["doc_id", "vote", "nearest"])
 
     schema = f"doc_id long, vote double, nearest {kind}"
-    own = examples.select("doc_id", "text").mapInArrow(lambda b: votes(b, True), schema).select("doc_id", "vote").toArrow().sort_by("doc_id")
+    own = examples.select("doc_id", "text").mapInArrow(votes, schema).select("doc_id", "vote").toArrow().sort_by("doc_id")
     slope, offset = fit_logistic(own["vote"].to_numpy(), index.toxic)
-    scored = texts.mapInArrow(lambda b: votes(b, False), schema)
+    scored = texts.mapInArrow(votes, schema)
     scored = scored.withColumn("score", 1 / (1 + F.exp(-(slope * (F.col("vote") - 0.5) + offset))))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest")
 
