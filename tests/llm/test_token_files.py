@@ -15,11 +15,15 @@ from tests.llm.tables import write_table
 
 
 @settings(deadline=None)
-@given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1))))
-def test_codes_come_back(codes):
-    control, data = pack_codes(np.array(codes, np.uint32))
-    assert len(control) == -(-len(codes) // 4)
-    assert unpack_codes(control, data, len(codes)).tolist() == codes
+@given(st.lists(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)))))
+def test_codes_come_back(documents):
+    n = np.array([len(codes) for codes in documents], np.int64)
+    codes = np.array([c for own in documents for c in own], np.uint32)
+    control, data = pack_codes(codes, n)
+    assert [len(c) for c in control.to_pylist()] == [-(-len(own) // 4) for own in documents]
+    assert unpack_codes(control, data, n).tolist() == codes.tolist()
+    if len(n):
+        assert unpack_codes(control[1:], data[1:], n[1:]).tolist() == codes[n[0] :].tolist()
 
 
 def test_files_hold_the_ids_in_document_order(spark, tmp_path):
