@@ -164,14 +164,19 @@ def _first_h3_link(article: Element) -> Element | None:
 
 
 def listing_items(html: str, page_url: str) -> list[dict]:
-    """Product items of a listing page, in document order.
+    """Product items of a listing page; see ``product_items``."""
+    return product_items(parse_html(html), page_url)
+
+
+def product_items(root: Element, page_url: str) -> list[dict]:
+    """Product items of a parsed listing page, in document order.
 
     Each item carries raw strings: title attribute, price text, availability
     text, rating class tokens and resolved detail URL, or ``error`` naming
     the missing element.
     """
     items = []
-    for article in parse_html(html).find_all("article", "product_pod"):
+    for article in root.find_all("article", "product_pod"):
         link = _first_h3_link(article)
         price = article.find("p", "price_color")
         avail = article.find("p", "instock", "availability")
@@ -245,8 +250,12 @@ def breadcrumb_category(root: Element) -> str:
 
 
 def detail_fields(html: str) -> dict:
-    """Attributes, table error, description and category of one detail page."""
-    root = parse_html(html)
+    """Product fields of a detail page; see ``product_fields``."""
+    return product_fields(parse_html(html))
+
+
+def product_fields(root: Element) -> dict:
+    """Attributes, table error, description and category of one parsed detail page."""
     pairs, error = product_table(root)
     return {
         "attributes": pairs,
@@ -256,6 +265,13 @@ def detail_fields(html: str) -> dict:
     }
 
 
+def incomplete_rows(html: str) -> int:
+    """Rows of the product tables that lack a th or a td, each counted once."""
+    tables = parse_html(html).find_all("table", "table", "table-striped")
+    rows = {id(tr): tr for table in tables for tr in table.find_all("tr")}
+    return sum(tr.find("th") is None or tr.find("td") is None for tr in rows.values())
+
+
 def page_links(html: str, page_url: str) -> list[tuple[str, str]]:
     """(href, resolved url) of every a element with an href, in document order."""
     out = []

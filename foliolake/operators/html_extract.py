@@ -24,6 +24,11 @@ DETAIL_FIELDS_SCHEMA = (
     "page_id bigint, attributes array<struct<attribute:string,value:string>>, "
     "table_error string, description string, category string"
 )
+PAGE_FIELDS_SCHEMA = (
+    "page_id bigint, url string, items array<struct<title:string,price_text:string,availability:string,"
+    "rating_classes:array<string>,detail_url:string,error:string>>, "
+    "attributes array<struct<attribute:string,value:string>>, table_error string, description string, category string"
+)
 PAGE_LINKS_SCHEMA = "page_id bigint, link_no int, href string, url string"
 
 _LISTING_ARROW = pa.schema(
@@ -41,6 +46,8 @@ _DETAIL_ARROW = pa.schema(
         ("table_error", pa.string()), ("description", pa.string()), ("category", pa.string()),
     ]
 )
+_ITEM_ARROW = pa.struct([(f.name, f.type) for f in _LISTING_ARROW if f.name not in ("page_id", "item_no", "source_page")])
+_PAGE_ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("items", pa.list_(_ITEM_ARROW)), *list(_DETAIL_ARROW)[1:]])
 _LINKS_ARROW = pa.schema(
     [("page_id", pa.int64()), ("link_no", pa.int32()), ("href", pa.string()), ("url", pa.string())]
 )
@@ -71,6 +78,23 @@ def _detail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema=_DETAIL_ARROW)
 
 
+def _fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _pages(batches):
+        rows = []
+        for page_id, url, html in pages:
+            root = H.parse_html(html)
+            fields = H.product_fields(root)
+            fields["attributes"] = [{"attribute": k, "value": v} for k, v in fields["attributes"]]
+            rows.append({"page_id": page_id, "url": url, "items": H.product_items(root, url), **fields})
+        yield pa.RecordBatch.from_pylist(rows, schema=_PAGE_ARROW)
+
+
+def _incomplete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bad = [H.incomplete_rows(html) for html in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], pa.array(bad, pa.int64())], names=["page_id", "bad_rows"])
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in _pages(batches):
         rows = []
@@ -95,6 +119,16 @@ def extract_detail_fields(pages: DataFrame) -> DataFrame:
     return _input(pages).mapInArrow(_detail, DETAIL_FIELDS_SCHEMA)
 
 
+def extract_page_fields(pages: DataFrame) -> DataFrame:
+    """One row per page with both its listing items and its detail fields, from a single parse."""
+    return _input(pages).mapInArrow(_fields, PAGE_FIELDS_SCHEMA)
+
+
+def count_incomplete_rows(pages: DataFrame) -> DataFrame:
+    """(page_id, bad_rows): rows of each page's product tables that lack a th or a td."""
+    return _input(pages).mapInArrow(_incomplete, "page_id bigint, bad_rows bigint")
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per a element with an href, resolved against the page URL."""
     return _input(pages).mapInArrow(_links, PAGE_LINKS_SCHEMA)

@@ -29,8 +29,16 @@ from foliolake.functions import (
     whole_number,
 )
 from foliolake.operators.dedup import asc, keep_first
-from foliolake.operators.html_extract import extract_detail_fields, extract_links, extract_listing_items
+from foliolake.operators.html_extract import (
+    count_incomplete_rows,
+    extract_detail_fields,
+    extract_links,
+    extract_listing_items,
+    extract_page_fields,
+)
 from foliolake.schemas import WEB_RECORD
+from foliolake.sinks.files import replace_json_days
+from foliolake.sources.http import FETCH_SCHEMA, fetch_pages
 from foliolake.workspace import as_date, cut_lineage, new_work_dir, read_table
 
 LISTING_URL = r"page-[0-9]+\.html$"
@@ -160,16 +168,21 @@ def parse_listing(listing: DataFrame) -> DataFrame:
     return items.join(listing.select("page_id", "crawl_date", "site_id"), "page_id")
 
 
+def is_listing(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """The pages that are listing pages of the shops, those included that a shop names in another way."""
+    other = listing_urls(sites).where(~F.col("url").rlike(LISTING_URL)).select("url", F.lit(True).alias("listed")).distinct()
+    flagged = pages.join(other, "url", "left")
+    return flagged.where(F.col("url").rlike(LISTING_URL) | F.col("listed")).drop("listed")
+
+
 def parse_numbered_listing(usable_pages: DataFrame) -> DataFrame:
     """Items of the pages whose URL has a listing page number."""
     return parse_listing(usable_pages.where(F.col("url").rlike(LISTING_URL)))
 
 
 def parse_site_listing(usable_pages: DataFrame, sites: DataFrame) -> DataFrame:
-    """Items of all listing pages, those included that a shop names in another way."""
-    other = listing_urls(sites).where(~F.col("url").rlike(LISTING_URL)).select("url", F.lit(True).alias("listed")).distinct()
-    flagged = usable_pages.join(other, "url", "left")
-    return parse_listing(flagged.where(F.col("url").rlike(LISTING_URL) | F.col("listed")).drop("listed"))
+    """Items of all listing pages of the shops."""
+    return parse_listing(is_listing(usable_pages, sites))
 
 
 def parse_detail(usable_pages: DataFrame) -> DataFrame:
@@ -204,6 +217,16 @@ class Crawl:
         """The crawl of one day; only that day's pages are read and parsed."""
         return Crawl(self.sites, self.pages.where(F.col("crawl_date") == F.lit(day)))
 
+    def parsed(self) -> Crawl:
+        """The same crawl with every usable page read and parsed once, and the results stored."""
+        fields = cut_lineage(extract_page_fields(self.usable_pages))
+        bodies = fields.select("page_id", F.lit("").alias("html"))
+        pages = self.pages.drop("html").join(bodies, "page_id", "left")
+        found = is_listing(fields, self.sites).select("page_id", F.col("url").alias("source_page"), F.posexplode("items"))
+        raw = found.select("page_id", (F.col("pos") + 1).alias("item_no"), "source_page", "col.*")
+        items = typed_items(raw).join(pages.select("page_id", "crawl_date", "site_id"), "page_id")
+        return Crawl(self.sites, pages, items, fields.drop("url", "items").withColumn("attrs", F.map_from_entries("attributes")))
+
     @cached_property
     def choices(self) -> DataFrame:
         return fetch_choice(self.pages.select("url", "crawl_date", "fetched_at", "page_id", "http_status", "html"))
@@ -334,9 +357,10 @@ def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_table_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detail pages whose product table has a row without th or td."""
-    fields = Crawl.read(spark, tables_dir).detail_page_fields
-    return fields.where(F.col("table_error").isNotNull()).select("page_id", F.col("table_error").alias("reason"))
+    """Detail pages whose product table has rows without th or td, which ``product_attributes`` leaves out."""
+    pages = Crawl.read(spark, tables_dir).usable_pages.where(F.col("url").rlike(DETAIL_URL))
+    bad = count_incomplete_rows(pages).where(F.col("bad_rows") > 0)
+    return pages.select("page_id", "url", "crawl_date").join(bad, "page_id")
 
 
 def product_description(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,14 +398,42 @@ def parse_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def web_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two-level crawl over stored pages: the bronze web records of every crawl day."""
-    return Crawl.read(spark, tables_dir).extracted.select(*WEB_RECORD.fieldNames())
+def land_records(records: DataFrame, days: list[dt.date], bronze: str) -> DataFrame:
+    """Land web records as one JSON Lines snapshot per day, replacing only ``days``; return them read back."""
+    fields = WEB_RECORD.fieldNames()
+    replace_json_days(cut_lineage(records.select(*fields)), bronze, "books_web", days)
+    if not days:
+        return records.select(*fields).limit(0)
+    landed = records.sparkSession.read.schema(WEB_RECORD).json(f"{bronze}/books_web")
+    return landed.where(F.col("ingestion_date").isin(days)).select(*fields)
+
+
+def web_extract(spark: SparkSession, tables_dir: str, bronze: str | None = None) -> DataFrame:
+    """The two-level crawl over stored pages: the web records of every crawl day, landed and read back."""
+    crawl = Crawl.read(spark, tables_dir).parsed()
+    return land_records(crawl.extracted, crawl.crawl_days, bronze or new_work_dir(spark, "bronze"))
 
 
 def web_extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the crawl could not complete, with URL and reason."""
-    return Crawl.read(spark, tables_dir).extract_quarantine()
+    return Crawl.read(spark, tables_dir).parsed().extract_quarantine()
+
+
+def crawl_pagination_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and crawl day, the last listing page that answered 200, against the number planned."""
+    crawl = Crawl.read(spark, tables_dir)
+    days = F.array(*map(F.lit, crawl.crawl_days)).cast("array<date>")
+    grid = crawl.sites.select("site_id", "base_url", "max_pages", F.explode(days).alias("crawl_date"))
+    # Every number that a URL may have in place of the 1 of its shop's first URL.
+    found = F.regexp_extract_all("url", F.lit(r"page-([1-9][0-9]*)\.html"), F.lit(1))
+    answered = crawl.pages.where("http_status = 200").select("url", "crawl_date").distinct()
+    numbered = answered.withColumn("n", F.explode(F.array_union(F.array(F.lit("1")), found)))
+    page = lambda n: F.concat(F.lit("page-"), n, F.lit(".html"))
+    first = numbered.withColumn("base_url", F.replace("url", page(F.col("n")), F.lit("page-1.html")))
+    own = first.where(F.replace("base_url", F.lit("page-1.html"), page(F.col("n"))) == F.col("url"))
+    last = own.groupBy("base_url", "crawl_date").agg(F.max(F.col("n").try_cast("bigint")).alias("last_page"))
+    counted = grid.join(last, ["base_url", "crawl_date"], "left").withColumn("last_page", F.coalesce("last_page", F.lit(0).cast("bigint")))
+    return counted.select("site_id", "crawl_date", "max_pages", "last_page", (F.col("max_pages") - F.col("last_page")).alias("spare_pages"))
 
 
 def crawl_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,7 +459,7 @@ def crawl_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop and crawl day: listing URLs, pages found, items found, completed and failed."""
-    crawl = Crawl.read(spark, tables_dir)
+    crawl = Crawl.read(spark, tables_dir).parsed()
     targets = crawl.listing_targets()
     grid = targets.groupBy("site_id", "crawl_date").agg(F.count(F.lit(1)).alias("listing_urls"))
     sites_days = crawl.sites.select("site_id").withColumn(
@@ -440,7 +492,7 @@ def crawl_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl day and shop host: items, in-stock items, known units and unknown counts."""
-    recs = Crawl.read(spark, tables_dir).extracted
+    recs = Crawl.read(spark, tables_dir).parsed().extracted
     return recs.groupBy("ingestion_date", url_host("product_page_url").alias("host")).agg(
         F.count(F.lit(1)).alias("items"),
         F.count(F.when(F.col("availability").startswith("In stock"), 1)).alias("in_stock"),
@@ -451,7 +503,7 @@ def stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_tax_consistency(spark: SparkSession, tables_dir: str, tolerance: float = 0.005) -> DataFrame:
     """Crawled records whose listing price, net and gross prices and tax disagree."""
-    recs = Crawl.read(spark, tables_dir).extracted
+    recs = Crawl.read(spark, tables_dir).parsed().extracted
     tax_bad = F.abs(F.col("price_incl_tax_gbp") - (F.col("price_excl_tax_gbp") + F.col("tax_gbp"))) > tolerance
     listing_bad = F.abs(F.col("price_gbp") - F.col("price_excl_tax_gbp")) > tolerance
     flagged = recs.select(
@@ -471,7 +523,7 @@ def _previous_day_map(days: list[dt.date], spark: SparkSession) -> DataFrame:
 
 def web_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that appeared, dropped out, or changed price or stock between crawl days."""
-    crawl = Crawl.read(spark, tables_dir)
+    crawl = Crawl.read(spark, tables_dir).parsed()
     recs = crawl.extracted
     daily = keep_first(recs, ["product_page_url", "ingestion_date"], asc("page_id", "item_no")).select(
         "product_page_url", F.col("ingestion_date").alias("crawl_date"), "price_gbp", "availability",
@@ -643,8 +695,8 @@ WHERE n.html IS NOT NULL OR o.html IS NOT NULL
 
 
 def page_fetch(spark: SparkSession, tables_dir: str, timeout: float = 20.0, on_error: str = "quarantine") -> DataFrame:
-    """Fetch every shop's listing URLs over HTTP and return status, body and error per URL."""
-    from foliolake.sources.http import fetch_pages
-
+    """Fetch every shop's listing URLs over HTTP once, store the answers, and return status, body and error per URL."""
     urls = listing_urls(read_table(spark, tables_dir, "catalog_sites"))
-    return fetch_pages(urls, timeout=timeout, on_error=on_error)
+    path = new_work_dir(spark, "fetched-pages")
+    fetch_pages(urls, timeout=timeout, on_error=on_error).write.parquet(path)
+    return spark.read.schema(FETCH_SCHEMA).parquet(path)

@@ -25,6 +25,55 @@ CSV_READ_OPTIONS = {
 }
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The header names of a CSV file, or of a folder's files, in order."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+
+
+def dated_folders(spark: SparkSession, folder: str) -> dict[dt.date, str]:
+    """The days of ``folder/ingestion_date=<day>/`` that hold files, with their paths."""
+    paths = {file.rsplit("/", 1)[0] for file in spark.read.text(folder).inputFiles()}
+    return {dt.date.fromisoformat(path.rsplit("ingestion_date=", 1)[1][:10]): path for path in sorted(paths)}
+
+
+def read_dated_csv(
+    spark: SparkSession,
+    folder: str,
+    headers: dict[str, str],
+    since: dt.date | None = None,
+    until: dt.date | None = None,
+    multiline: bool = True,
+) -> DataFrame:
+    """CSV files in ``folder/ingestion_date=<day>/`` as one table of text columns and ``ingestion_date``.
+
+    ``headers`` maps header names to column names. Each day's header is read
+    first and its columns are bound by name, so their order may differ from
+    day to day and further columns are ignored. A day that lacks one of the
+    headers fails here, before any row is read; a file whose header differs
+    from the others of its day fails the read. A missing folder fails with
+    PATH_NOT_FOUND. Quoted empty fields are '', unquoted ones NULL.
+    ``multiline`` allows quoted newlines but makes each file one split.
+    """
+    root = folder.rstrip("/")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for day, path in dated_folders(spark, root).items():
+        if (since is None or day >= since) and (until is None or day <= until):
+            header = csv_header(spark, path)
+            if header and (missing := [h for h in headers if h not in header]):
+                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+            layouts.setdefault(tuple(header or headers), []).append(path)
+    columns = [T.StructField(c, T.StringType()) for c in headers.values()]
+    out = spark.createDataFrame([], T.StructType([*columns, T.StructField("ingestion_date", T.DateType())]))
+    for header, paths in layouts.items():
+        schema = T.StructType([*(T.StructField(h, T.StringType()) for h in header), T.StructField("ingestion_date", T.DateType())])
+        options = CSV_READ_OPTIONS | {"multiLine": str(multiline).lower(), "basePath": root}
+        rows = spark.read.schema(schema).options(**options).csv(paths)
+        text = {c: F.when(F.col(f"`{h}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{h}`")) for h, c in headers.items()}
+        bound = rows.select(*[value.alias(c) for c, value in text.items()], "ingestion_date")
+        out = bound if len(layouts) == 1 else out.unionByName(bound)
+    return out
+
+
 def read_bronze_csv(
     spark: SparkSession,
     root: str,
@@ -34,24 +83,8 @@ def read_bronze_csv(
     until: dt.date | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """All daily CSV snapshots of a dataset as one all-text table plus ``ingestion_date``.
-
-    Every file's header must equal ``columns`` (names and order): a changed
-    header fails the read instead of shifting values. A missing dataset
-    folder fails with PATH_NOT_FOUND. ``since``/``until`` prune day folders.
-    ``multiline`` allows quoted newlines but makes each file one split.
-    """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in columns] + [T.StructField("ingestion_date", T.DateType())]
-    )
-    opts = dict(CSV_READ_OPTIONS, multiLine=str(multiline).lower())
-    df = spark.read.schema(schema).options(**opts).csv(f"{root.rstrip('/')}/{dataset}")
-    df = df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in columns})
-    if since is not None:
-        df = df.where(F.col("ingestion_date") >= F.lit(since))
-    if until is not None:
-        df = df.where(F.col("ingestion_date") <= F.lit(until))
-    return df
+    """All daily CSV snapshots of a dataset as one all-text table plus ``ingestion_date``; see ``read_dated_csv``."""
+    return read_dated_csv(spark, f"{root.rstrip('/')}/{dataset}", {c: c for c in columns}, since, until, multiline)
 
 
 def read_bronze_json_lines(spark: SparkSession, root: str, dataset: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: The lookup join, run by the database itself; ``{key}`` is a further column to split the read on.
+#: The lookup join as a server database runs it itself; ``{key}`` is a further column to split the read on.
 PUBLISHER_LOOKUP_QUERY = (
     "SELECT m.isbn, m.publisher, p.publisher_country, p.language{key} "
     "FROM books_metadata m LEFT JOIN publisher_metadata p ON m.publisher = p.publisher"
@@ -68,25 +68,19 @@ class JdbcSource(SqlSource):
         df.write.mode("overwrite").jdbc(self.url, table, properties=self.properties)
 
 
-class SQLiteSource(SqlSource):
-    """A SQLite database file on storage every executor can reach."""
+class StoredSource(SqlSource):
+    """The two tables as Parquet folders ``<root>/<table>.parquet`` on shared storage; Spark runs the join."""
 
-    def __init__(self, path: str, partitions: int = 8):
-        self.path = path
-        self.partitions = partitions
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
 
     def lookup_rows(self, spark: SparkSession) -> DataFrame:
-        from foliolake.sources.sqlite import PUBLISHER_LOOKUP_SQLITE, read_sqlite
-
-        schema = "isbn string, publisher string, publisher_country string, language string"
-        return read_sqlite(spark, self.path, PUBLISHER_LOOKUP_SQLITE, "books_metadata", schema, self.partitions)
+        books = self.read_table(spark, "books_metadata", "isbn string, publisher string")
+        facts = self.read_table(spark, "publisher_metadata", "publisher string, publisher_country string, language string")
+        return books.join(facts, "publisher", "left").select("isbn", "publisher", "publisher_country", "language")
 
     def read_table(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        from foliolake.sources.sqlite import read_sqlite_table
-
-        return read_sqlite_table(spark, self.path, table, schema, self.partitions)
+        return spark.read.schema(schema).parquet(f"{self.root}/{table}.parquet")
 
     def replace_table(self, df: DataFrame, table: str) -> None:
-        from foliolake.sources.sqlite import replace_sqlite_table
-
-        replace_sqlite_table(df, self.path, table)
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}.parquet")

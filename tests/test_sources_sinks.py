@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from foliolake.plans import pipeline
-from foliolake.sinks.files import write_bronze_csv, write_bronze_json, write_partitioned_csv
+from foliolake.schemas import SOURCE_CSV_HEADERS
+from foliolake.sinks.files import CSV_WRITE_OPTIONS, replace_json_days, write_bronze_csv, write_bronze_json, write_partitioned_csv
 from foliolake.sources.files import read_bronze_csv, read_bronze_json_lines
-from foliolake.sources.sql import SQLiteSource
-from foliolake.sources.sqlite import create_database
+from foliolake.sources.sql import StoredSource
 
 COLS = ["isbn", "book_title", "publisher"]
 # Made-up rows with quotes, commas, newlines, spaces, NULLs, '' and leading zeros.
@@ -94,21 +96,59 @@ def test_partitioned_csv_names(spark, work_dir):
     assert len(files) == 1
 
 
-def test_sqlite_source_round_trip_in_partitions(spark, work_dir):
-    source = SQLiteSource(create_database(f"{work_dir}/src.db"), partitions=4)
+def test_stored_source_joins_and_replaces(spark, work_dir):
+    source = StoredSource(work_dir)
     meta = spark.createDataFrame([(str(i), "P" if i % 2 else None) for i in range(100)] + [(None, "P")], "isbn string, publisher string")
-    pubs = spark.createDataFrame([("P", "FR", "fr"), ("P", "BE", None)], "publisher string, publisher_country string, language string")
+    pubs = spark.createDataFrame([("P", "FR", "fr"), ("P", "BE", None), (None, "DE", "de")], "publisher string, publisher_country string, language string")
     source.replace_table(meta, "books_metadata")
     source.replace_table(pubs, "publisher_metadata")
-    rows = source.lookup_rows(spark)
-    assert rows.rdd.getNumPartitions() == 4
-    got = rows.collect()
+    got = source.lookup_rows(spark).collect()
     assert len(got) == 50 * 2 + 50 + 2
-    # Replacing a table swaps it whole.
+    assert {r["publisher_country"] for r in got if r["publisher"] is None} == {None}
     source.replace_table(pubs.limit(1), "publisher_metadata")
     assert source.read_table(spark, "publisher_metadata", "publisher string, publisher_country string, language string").count() == 1
 
 
+#: Made-up values that CSV readers often change.
+HARD = ['0012', 'a "quoted", part', "back\\slash\\", "two\nlines\r\nthree", "  spaced ", "Éclair 東", "NA", "", None, '"', "\\\""]
+
+
+def test_deliveries_bind_columns_by_header(spark, work_dir):
+    headers = list(SOURCE_CSV_HEADERS)
+    rows = [tuple(HARD[(i + k) % len(HARD)] for k in range(8)) for i in range(len(HARD))]
+    for day, order in ((6, headers), (7, headers[::-1]), (8, ["Extra", *headers[3:], *headers[:3]])):
+        named = spark.createDataFrame([(*r, "x") for r in rows], ", ".join(f"`{h}` string" for h in [*headers, "Extra"]))
+        named.select(*order).write.options(**CSV_WRITE_OPTIONS).csv(f"{work_dir}/in/ingestion_date=2026-05-0{day}")
+    old = spark.createDataFrame([("old",) * 8], ", ".join(f"{c} string" for c in SOURCE_CSV_HEADERS.values()))
+    for day in (5, 6):
+        write_bronze_csv(old, f"{work_dir}/bronze", "books_csv", dt.date(2026, 5, day))
+    got = pipeline.load_csv_deliveries(spark, f"{work_dir}/in", f"{work_dir}/bronze").collect()
+    want = [(*(v or None for v in r), dt.date(2026, 5, day)) for r in rows for day in (6, 7, 8)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    kept = read_bronze_csv(spark, f"{work_dir}/bronze", "books_csv", list(SOURCE_CSV_HEADERS.values()), until=dt.date(2026, 5, 5))
+    assert [r["isbn"] for r in kept.collect()] == ["old"]
+
+
+def test_delivery_without_a_header_lands_nothing(spark, work_dir):
+    headers = list(SOURCE_CSV_HEADERS)
+    for day, order in ((6, headers), (7, headers[1:])):
+        spark.createDataFrame([("x",) * len(order)], ", ".join(f"`{h}` string" for h in order)).write.options(**CSV_WRITE_OPTIONS).csv(f"{work_dir}/in/ingestion_date=2026-05-0{day}")
+    with pytest.raises(ValueError, match="ISBN"):
+        pipeline.load_csv_deliveries(spark, f"{work_dir}/in", f"{work_dir}/bronze")
+    assert not os.path.exists(f"{work_dir}/bronze")
+
+
+def test_days_are_replaced_together_and_others_left(spark, work_dir):
+    schema = "title string, price_gbp double, ingestion_date date"
+    replace_json_days(spark.createDataFrame([("a", 1.0, D1), ("b", None, D2)], schema), work_dir, "books_web", [D1, D2])
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{work_dir}/books_web/ingestion_date=2026-05-06/part-*")}
+    replace_json_days(spark.createDataFrame([], schema), work_dir, "books_web", [D2])
+    assert {p: os.stat(p).st_mtime_ns for p in before} == before and before
+    assert [r["value"] for r in read_bronze_json_lines(spark, work_dir, "books_web").collect()] == ['{"title":"a","price_gbp":1.0,"ingestion_date":"2026-05-06"}']
+    with pytest.raises(ValueError):
+        replace_json_days(spark.createDataFrame([("a", 1.0, D1)], schema), work_dir, "books_web", [D2])
+
+
 def test_publish_twice_gives_the_same_rows(spark, small_dir, work_dir):
     first = pipeline.publish_dataset(spark, small_dir, store_root=work_dir).collect()
     second = pipeline.publish_dataset(spark, small_dir, store_root=work_dir).collect()
