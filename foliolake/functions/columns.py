@@ -27,7 +27,7 @@ def whole_number(c: Column | str) -> Column:
 
     '2001.0', 'n/a' and numbers outside the int range give NULL.
     """
-    digits = F.regexp_extract(_col(c), r"^\s*([+-]?[0-9]+)\s*$", 1)
+    digits = F.regexp_extract(_col(c), r"(?U)^\s*([+-]?[0-9]+)\s*$", 1)
     return F.when(digits != "", digits).try_cast("int")
 
 

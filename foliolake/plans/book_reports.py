@@ -69,6 +69,16 @@ def year_histogram(spark: SparkSession, tables_dir: str, run_date=None) -> DataF
     )
 
 
+def publisher_facts_coverage(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Per publisher, how many of its curated books the SQL lookup gave a country and a language."""
+    country, language = F.col("publisher_country") != "Unknown", F.col("language") != "Unknown"
+    counts = _curated(spark, tables_dir, run_date).groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("books"), F.count_if(country).alias("with_country"),
+        F.count_if(language).alias("with_language"), F.count_if(country & language).alias("with_both"),
+    )
+    return counts.withColumn("coverage", F.col("with_both") / F.col("books"))
+
+
 def books_quality_report(spark: SparkSession, tables_dir: str, max_year: int | None = None) -> DataFrame:
     """Per snapshot day: rows, missing keys, repeats, bad years, missing publishers and images."""
     raw = read_table(spark, tables_dir, "books_raw")
@@ -270,3 +280,10 @@ SELECT isbn, count(*) AS variants,
 FROM t GROUP BY isbn HAVING count(*) > 1
 """
 
+PUBLISHER_FACTS_COVERAGE_SQL = f"""
+SELECT publisher, count(*) AS books, count(*) FILTER (publisher_country <> 'Unknown') AS with_country,
+       count(*) FILTER (language <> 'Unknown') AS with_language,
+       count(*) FILTER (publisher_country <> 'Unknown' AND language <> 'Unknown') AS with_both,
+       count(*) FILTER (publisher_country <> 'Unknown' AND language <> 'Unknown') / count(*) AS coverage
+FROM ({BOOKS_CURATED_SQL.strip()}) GROUP BY publisher
+"""

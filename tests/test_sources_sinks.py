@@ -155,6 +155,8 @@ def test_publish_twice_gives_the_same_rows(spark, small_dir, work_dir):
     assert sorted(first, key=repr) == sorted(second, key=repr)
     keys = pipeline.published_keys(spark, f"{work_dir}/lakehouse/curated/books_curated").collect()
     assert keys and all("/lakehouse/curated/books_curated/" in k["key"] for k in keys)
+    listed = spark.read.json(f"{work_dir}/lakehouse/curated/_keys/books_curated").collect()
+    assert {(k["key"], k["length"]) for k in listed} == {(k["key"], k["length"]) for k in keys}
 
 
 def test_publish_target_keeps_the_bucket_of_a_bare_scheme():
