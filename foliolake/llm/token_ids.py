@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 
-import numpy as np
 import tiktoken
 
 #: The vocabulary's only special token. It has its own id wherever a text contains it.
@@ -46,7 +46,7 @@ class Encoder(dict):
         )
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.bpe.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -60,7 +60,7 @@ class Encoder(dict):
 
     def ids(self, text: str) -> bytes:
         if END_OF_TEXT in text:
-            return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes()
+            return array("I", self.bpe.encode(text, allowed_special="all")).tobytes()
         words = text.split(" ")
         try:
             return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
