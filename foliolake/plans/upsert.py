@@ -1,22 +1,24 @@
 """Keep the curated books table current by merging each snapshot day by ISBN.
 
-The stored table is versioned: merging day ``d`` reads the current version,
-drops the ISBNs present on ``d`` (NULL ISBNs matched to each other), adds
-that day's curated rows, and writes a new version named for ``d``. Only
-then is ``d`` appended to the log of merged days. A stop at any point
-leaves either the old state or a version whose day is not yet logged; a
-restart merges that day again into the previous version and overwrites the
-same version folder, so stopping, restarting or merging a day twice gives
-the same rows. Every version replaces the table in one job; nothing is
-collected to the driver.
+The table is split into buckets by hashed ISBN. Merging a day rewrites only the
+buckets that hold one of its ISBNs, as ``versions/day=<day>/bucket=<n>``, and
+then logs the day with these buckets. The current table is the latest logged
+version of every bucket.
+
+A stop at any point leaves either the old state or versions whose day is not
+yet logged. A restart merges that day again into the state before it and
+overwrites them, so stopping, restarting or merging a day twice gives the same
+rows. Only bucket numbers reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foliolake.plans.books import (
     clean_rows,
@@ -28,58 +30,82 @@ from foliolake.plans.books import (
     resolve_run_date,
 )
 from foliolake.schemas import CURATED
-from foliolake.workspace import as_date, new_work_dir, read_table
+from foliolake.workspace import as_date, cut_lineage, new_work_dir, read_table
+
+
+STORED = T.StructType([*CURATED.fields, T.StructField("day", T.DateType()), T.StructField("bucket", T.IntegerType())])
+#: Logged for a day that touched no bucket.
+NO_BUCKET = -1
 
 
 class CuratedBooksStore:
-    """A curated books table kept current by daily merges, under ``root``."""
+    """A curated books table kept current by daily merges, under ``root``.
+
+    ``buckets`` is fixed when the table is first stored. Take about as many as
+    make each bucket one file of ordinary size.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
-    def _version_path(self, day: dt.date) -> str:
-        return f"{self.root}/versions/day={day.isoformat()}"
+    def _logged(self) -> list[tuple[dt.date, int]]:
+        """(day, bucket) for every version of a bucket that counts."""
+        try:
+            log = self.spark.read.schema("bucket int, day date").parquet(f"{self.root}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return [(r.day, r.bucket) for r in log.collect()]
 
     def merged_days(self) -> list[dt.date]:
-        """Days merged so far, oldest first (the log holds one row per day)."""
-        try:
-            log = self.spark.read.schema("day date").parquet(f"{self.root}/log")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
-            raise
-        return sorted(r[0] for r in log.distinct().collect())
-
-    def _log(self, day: dt.date) -> None:
-        self.spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(
-            f"{self.root}/log/day={day.isoformat()}"
-        )
+        """Days merged so far, oldest first."""
+        return sorted({day for day, _ in self._logged()})
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("isbn"), F.lit(self.buckets)).cast("int"))
+
+    def _write(self, rows: DataFrame, day: dt.date, touched: list[int]) -> None:
+        versions = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        versions.partitionBy("bucket").parquet(f"{self.root}/versions/day={day.isoformat()}")
+        log = self.spark.createDataFrame([(b,) for b in touched or [NO_BUCKET]], "bucket int")
+        log.write.mode("overwrite").parquet(f"{self.root}/log/day={day.isoformat()}")
+
+    def _state(self, before: dt.date | None = None) -> DataFrame:
+        """The latest version of every bucket, with its number, counting days before ``before`` only."""
+        latest: dict[int, dt.date] = {}
+        for day, bucket in sorted(self._logged()):
+            if bucket != NO_BUCKET and (before is None or day < before):
+                latest[bucket] = day
+        chosen = F.lit(False)
+        for day in set(latest.values()):
+            chosen |= (F.col("day") == F.lit(day)) & F.col("bucket").isin([b for b, d in latest.items() if d == day])
+        if not latest:
+            return self.spark.createDataFrame([], STORED).drop("day")
+        return self.spark.read.schema(STORED).parquet(f"{self.root}/versions").where(chosen).drop("day")
 
     def current(self) -> DataFrame:
-        days = self.merged_days()
-        if not days:
+        if not self._logged():
             raise RuntimeError(f"no curated books stored under {self.root}")
-        return self.spark.read.schema(CURATED).parquet(self._version_path(days[-1]))
+        return self._state().drop("bucket")
 
     def initialise(self, table: DataFrame, as_of: dt.date) -> None:
         """Store ``table`` as the state after ``as_of`` (skipped when already stored)."""
-        if as_of in self.merged_days():
-            return
-        table.write.mode("overwrite").parquet(self._version_path(as_of))
-        self._log(as_of)
+        if as_of not in self.merged_days():
+            self._write(self._in_buckets(table), as_of, list(range(self.buckets)))
 
     def merge_day(self, day_rows: DataFrame, day: dt.date) -> None:
         """Replace the stored rows of the ISBNs in ``day_rows`` by those rows; log the day."""
-        done = self.merged_days()
-        base_day = max((d for d in done if d < day), default=None)
-        if base_day is None:
+        if not any(d < day for d in self.merged_days()):
             raise RuntimeError("initialise the store before merging days")
-        base = self.spark.read.schema(CURATED).parquet(self._version_path(base_day))
-        keys = day_rows.select(F.col("isbn").alias("_isbn")).distinct()
-        kept = base.join(keys, base["isbn"].eqNullSafe(keys["_isbn"]), "left_anti")
-        kept.unionByName(day_rows).write.mode("overwrite").parquet(self._version_path(day))
-        self._log(day)
+        new = cut_lineage(self._in_buckets(day_rows))
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        old = self._state(before=day).where(F.col("bucket").isin(touched))
+        keys = new.select(F.col("isbn").alias("_isbn")).distinct()
+        kept = old.join(keys, old["isbn"].eqNullSafe(keys["_isbn"]), "left_anti")
+        self._write(kept.unionByName(new), day, touched)
 
 
 def day_rows(raw: DataFrame, facts: DataFrame, day: dt.date, run_date: dt.date) -> DataFrame:

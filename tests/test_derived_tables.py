@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foliolake.plans import crawl
 from foliolake.plans.content_store import ContentStore, store_page_contents
 from foliolake.plans.lookup_repair import repair_publisher_facts
 from foliolake.plans.price_index import index_prices
+from foliolake.plans.strict_landing import load_sound_files
 from foliolake.plans.titles import join_titles
+from foliolake.plans.upsert import CuratedBooksStore
+from foliolake.schemas import CURATED
 from tests.tables import write_tables
 from tests.test_crawl import BASE, DAY1, DAY2, detail_html, listing_html, product
 
@@ -101,6 +106,41 @@ def test_only_new_page_content_is_parsed(spark, tmp_path):
     assert [(r.url, r.bad_rows) for r in crawl.product_table_quarantine(spark, folder).collect()] == [(url.format(9), 2)]
 
 
+def test_files_load_whole_or_not_at_all(spark, tmp_path):
+    at = lambda hour: dt.datetime(2026, 5, 5, hour, tzinfo=dt.timezone.utc)
+    good, bad = '{"title":"%s","ingestion_date":"2026-05-05"}', '{"title":'
+    lines = [
+        ("a", 1, at(1), good % "a1"), ("a", 2, at(1), " "), ("a", 1, at(2), good % "a2"), ("a", 2, at(2), bad), ("a", 2, at(2), bad), ("a", 3, at(2), "[1]"),
+        ("b", 1, at(1), bad), ("b", 1, at(3), good % "b1"), ("b", 2, at(3), good % "b2"), ("b", 2, at(3), good % "b2"),
+        ("c", 1, at(1), "7"), ("d", 1, at(1), ""),
+    ]
+    frame = spark.createDataFrame(lines, "source_file string, line_no bigint, landed_at timestamp, value string")
+    hour = lambda t: t and t.astimezone(dt.timezone.utc).hour
+    report = {r.source_file: (hour(r.accepted_at), r.records, r.refused, r.faulty_lines) for r in load_sound_files(frame, f"{tmp_path}/t", f"{tmp_path}/q").collect()}
+    assert report == {"a": (1, 1, 1, 2), "b": (3, 2, 1, 0), "c": (None, 0, 1, 1), "d": (1, 0, 0, 0)}
+    assert sorted(r.title for r in spark.read.parquet(f"{tmp_path}/t").collect()) == ["a1", "b1", "b2"]
+    assert sorted((r.source_file, hour(r.landed_at), r.line_no) for r in spark.read.parquet(f"{tmp_path}/q").collect()) == [("a", 2, 2), ("a", 2, 3), ("b", 1, 1), ("c", 1, 1)]
+
+
+def test_merge_rewrites_only_touched_buckets_and_survives_a_stop(spark, tmp_path):
+    row = lambda isbn, title, day: tuple({"isbn": isbn, "title": title, "ingestion_date": day}.get(c) for c in CURATED.fieldNames())
+    frame = lambda *rows: spark.createDataFrame([row(*r) for r in rows], CURATED)
+    titles = lambda: {(r.isbn, r.title) for r in store.current().collect()}
+    store = CuratedBooksStore(spark, str(tmp_path), buckets=16)
+    store.initialise(frame(*[(str(i), "old", DAY1) for i in range(50)], (None, "old", DAY1)), DAY1)
+    changed = frame(("7", "new", DAY2), (None, "new", DAY2), ("x", "new", DAY2))
+    # A merge that stopped before it was logged leaves versions that don't count.
+    frame(("7", "half", DAY2)).withColumn("bucket", F.lit(3)).write.partitionBy("bucket").parquet(f"{tmp_path}/versions/day={DAY2}")
+    assert titles() == {(str(i), "old") for i in range(50)} | {(None, "old")}
+    want = {(str(i), "new" if i == 7 else "old") for i in range(50)} | {(None, "new"), ("x", "new")}
+    for _ in range(2):
+        store.merge_day(changed, DAY2)
+        assert titles() == want and store.current().count() == 52
+    assert 1 <= len(glob.glob(f"{tmp_path}/versions/day={DAY2}/bucket=*")) <= 3
+    store.merge_day(frame(), DAY3)
+    assert titles() == want and store.merged_days() == [DAY1, DAY2, DAY3]
+
+
 def test_pagination_depth_counts_pages_beyond_the_plan(spark, tmp_path):
     at, shop = dt.datetime(2026, 5, 5, 2, tzinfo=dt.timezone.utc), "https://b.test/page-1.html?from=page-1.html"
     urls = [(BASE, 200), (BASE.replace("-1", "-12"), 200), (BASE.replace("-1", "-13"), 404), (BASE.replace("-1", "-014"), 200), ("https://one.test/all", 200)]
