@@ -37,7 +37,7 @@ from foliolake.operators.html_extract import (
     extract_page_fields,
 )
 from foliolake.schemas import WEB_RECORD
-from foliolake.sinks.files import replace_json_days
+from foliolake.sinks.files import day_path, replace_json_days
 from foliolake.sources.http import FETCH_SCHEMA, fetch_pages
 from foliolake.workspace import as_date, cut_lineage, new_work_dir, read_table
 
@@ -404,8 +404,7 @@ def land_records(records: DataFrame, days: list[dt.date], bronze: str) -> DataFr
     replace_json_days(cut_lineage(records.select(*fields)), bronze, "books_web", days)
     if not days:
         return records.select(*fields).limit(0)
-    landed = records.sparkSession.read.schema(WEB_RECORD).json(f"{bronze}/books_web")
-    return landed.where(F.col("ingestion_date").isin(days)).select(*fields)
+    return records.sparkSession.read.schema(WEB_RECORD).json([day_path(bronze, "books_web", day) for day in days])
 
 
 def web_extract(spark: SparkSession, tables_dir: str, bronze: str | None = None) -> DataFrame:

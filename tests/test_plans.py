@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from foliolake.operators.html_extract import extract_page_fields
 from foliolake.plans import books, crawl, web
 
 
@@ -30,6 +31,9 @@ def test_curated_web_plan_is_native(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
 
 
-def test_crawl_extract_parses_each_page_kind_once(spark, small_dir):
-    plan = plan_text(crawl.web_extract(spark, small_dir))
-    assert plan.count("MapInArrow") == 2  # listing pages once, detail pages once
+def test_crawl_extract_reads_and_parses_each_page_once(spark, small_dir):
+    whole = crawl.Crawl.read(spark, small_dir)
+    parse = plan_text(extract_page_fields(whole.usable_pages))
+    assert parse.count("FileScan parquet") == parse.count("MapInArrow") == 1
+    later = plan_text(whole.parsed().extracted)
+    assert "MapInArrow" not in later and "html:string" not in later  # what follows reads no page again
