@@ -105,6 +105,44 @@ def test_mix_comes_near_targets_and_repeats_itself(spark):
         assert sum(r[2] * r[4] for r in rows) == pytest.approx(rows[0][3], rel=0.01)
 
 
+def test_mix_targets_share_all_words_by_weight(spark):
+    sizes = {"a": 10, "b": 1000, "c": 50, "d": 7, None: 400}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (1, 2, 3)[i % 3] for i, s in enumerate(order)}
+    full: set = set()
+    while True:  # sources that would exceed three times their size are filled, the others share the rest
+        rest = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        want = {s: 3 * sizes[s] if s in full else rest * weight[s] / sum(w for t, w in weight.items() if t not in full) for s in sizes}
+        over = {s for s in want if want[s] > 3 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    got = {r["source"]: r["target"] for r in mixing.mix_sources(docs).select("row.source", "target").collect()}
+    assert got == pytest.approx(want)
+
+
+def test_mix_takes_documents_as_often_as_their_odds_say(spark):
+    # 300 pairs of equal sources: one of each pair gets half its words, the other one and a half times.
+    rows = [(source * 100 + i, "some words here", f"{source:03}", 1.0 + 3 * (i % 2)) for source in range(600) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    mix = mixing.mix_sources(docs, weights=(1, 3), preference="liked").select("row.doc_id", "row.liked", "row.source", "inclusion", "copies").toPandas()
+    assert set(mix.groupby("source")["copies"].sum()) == {10, 30}
+    extra = mix["copies"] - (mix["source"].astype(int) % 2)
+    for liked, part in mix.groupby("liked"):
+        chance = part["inclusion"].iloc[0]
+        assert chance == pytest.approx(2 / 3 if liked == 4 else 1 / 3, abs=1e-6)
+        assert extra[part.index].mean() == pytest.approx(chance, abs=0.02)
+
+
+def test_mix_with_odd_preferences_blank_and_long_texts(spark):
+    rows = [(1, "w " * 200_000, "a", None), (2, "", "a", 1.0), (3, None, "a", -1.0), (4, "w", "b", float("inf")), (4, "w", "b", float("inf")), (5, " ", "c", float("nan"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size double")
+    mix = mixing.mix_sources(docs, preference="size")
+    assert sorted(r["size"] for r in mix.select("size").collect()) == [0, 0, 0, 1, 1, 200_000]
+    assert mixing.mixed_documents(docs).columns == docs.columns
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     assert quality.judge_quality(none).count() == 0
