@@ -2,9 +2,12 @@
 
 Texts are compared by the cosine of their TF-IDF vectors over all words that
 the examples contain. Words that occur in toxic examples far more often than
-in others weigh more, so that an insult in a long text still decides. Every
-text is compared with every example: over common words by a matrix product,
-over all others by posting lists.
+in others weigh more, so that an insult in a long text still decides.
+
+The examples form an inverted index whose posting lists are cut into blocks of
+examples, with the largest weight of each word in each block. These maxima
+bound every cosine in a block, so only blocks that may hold one of a text's
+nearest examples are read; the neighbours found are exact.
 
 The nearest examples vote, each with a weight that falls with its distance. A
 logistic curve, fitted to the votes that the examples get from one another,
@@ -30,11 +33,15 @@ from foliolake.workspace import read_table
 MOST_EXAMPLES = 20_000
 #: A chi-square against the label that words also reach by chance, and examples added to each word's count for it.
 CHANCE, ADDED = 10.0, 3
-#: Words in more than this share of the examples are compared by a matrix product.
+#: Words in more than this share of the examples are compared with all of them at once, by a matrix product.
 COMMON = 0.05
 NEIGHBOURS = 15
 TEXTS_AT_ONCE = 128
 ENTRIES_AT_ONCE = 1 << 19
+#: Examples that share one maximum per word, and blocks read for each text before the others are judged by theirs.
+BLOCK, FIRST_BLOCKS = 64, 8
+#: More than cosines and bounds lose to rounding.
+ROUNDING = 2e-5
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -42,9 +49,29 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
+def _least_kept(cosines: np.ndarray) -> np.ndarray:
+    """In each row, the smallest of the ``NEIGHBOURS`` largest values."""
+    if cosines.shape[1] <= NEIGHBOURS:
+        return np.zeros(len(cosines))
+    return np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+
+
+def _heaviest(weights: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The word of the largest weight in each example, -1 in examples without words."""
+    heaviest, filled = np.full(len(lengths), -1), np.flatnonzero(lengths)
+    if len(filled):
+        most = np.maximum.reduceat(weights, (np.cumsum(lengths) - lengths)[filled])
+        top = np.flatnonzero(weights == np.repeat(most, lengths[filled]))
+        heaviest[np.repeat(filled, lengths[filled])[top]] = words[top]
+    return heaviest
+
+
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Unit vectors of the examples as posting lists: for each word, the examples that contain it and its weight there."""
+    """Unit vectors of the examples as posting lists: for each word, the examples that contain it and its weight there.
+
+    Examples with the same heaviest words stand together, so that few blocks have high maxima for a text.
+    """
 
     ids: np.ndarray
     toxic: np.ndarray
@@ -57,11 +84,8 @@ class ExampleIndex:
     @classmethod
     def build(cls, ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> ExampleIndex:
         """``lengths`` tells how many different words, with counts, each example has."""
-        order = np.argsort(ids)
-        place = np.empty(len(ids), np.int32)
-        place[order] = np.arange(len(ids), dtype=np.int32)
-        owner, words = np.repeat(place, lengths), np.unique(hashes)
-        ids, toxic, share = ids[order], toxic[order], toxic.mean() if len(ids) else 0
+        owner, words = np.repeat(np.arange(len(ids), dtype=np.int32), lengths), np.unique(hashes)
+        share = toxic.mean() if len(ids) else 0
         # In pieces, since there are millions of entries.
         pieces = [slice(i, i + ENTRIES_AT_ONCE) for i in range(0, len(hashes), ENTRIES_AT_ONCE)]
         at, weights = np.empty(len(hashes), np.int32), np.empty(len(hashes), np.float32)
@@ -78,21 +102,41 @@ class ExampleIndex:
             weights[p] = weight
         for p in pieces:
             weights[p] /= np.sqrt(squares)[owner[p]]
-        order = np.argsort(at, kind="stable")
-        return cls(ids, toxic, words, factors, np.concatenate([[0], np.cumsum(n)]), owner[order], weights[order])
+        heaviest = [_heaviest(np.where(n[at] > least * len(ids), weights, 0), at, lengths) for least in (0, COMMON)]
+        order = np.lexsort([ids, *heaviest])
+        place = np.empty(len(ids), np.int32)
+        place[order] = np.arange(len(ids), dtype=np.int32)
+        owner = place[owner]
+        by_word = np.lexsort([owner, at])
+        return cls(ids[order], toxic[order], words, factors, np.concatenate([[0], np.cumsum(n)]), owner[by_word], weights[by_word])
+
+    @cached_property
+    def by_id(self) -> np.ndarray:
+        """Positions of the examples by rising id."""
+        return np.argsort(self.ids)
 
     @cached_property
     def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """(each word's row in the matrix or -1, weights of common words by example)."""
+        """(each word's row in the matrix or -1, weights of common words by example, filled up to whole blocks)."""
         n = np.diff(self.starts)
         words = np.flatnonzero(n > COMMON * len(self.ids))
         rows = np.full(len(self.words), -1)
         rows[words] = np.arange(len(words))
-        matrix = np.zeros((len(words), len(self.ids)), np.float32)
+        matrix = np.zeros((len(words), -(-len(self.ids) // BLOCK) * BLOCK), np.float32)
         at = _ranges(self.starts[words], n[words])
         matrix[np.repeat(np.arange(len(words)), n[words]), self.examples[at]] = self.weights[at]
         return rows, matrix
 
+    @cached_property
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Posting lists cut where a new block of examples begins: (each word's first part, part starts, blocks, maxima)."""
+        block = self.examples // BLOCK
+        new = np.ones(len(block), bool)
+        new[1:] = block[1:] != block[:-1]
+        new[self.starts[:-1]] = True
+        starts = np.flatnonzero(new)
+        return np.searchsorted(starts, self.starts), np.append(starts, len(block)), block[starts], np.maximum.reduceat(self.weights, starts)
+
     def nearest(self, hashes: np.ndarray, lengths: np.ndarray, but: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(positions, cosines) of the nearest examples for each text, given all its words.
 
@@ -103,19 +147,18 @@ class ExampleIndex:
         for first in range(0, len(lengths), TEXTS_AT_ONCE):
             some = slice(first, first + TEXTS_AT_ONCE)
             asked = hashes[ends[first] - lengths[first] : ends[some][-1]]
-            cosines = self._cosines(asked, lengths[some])
-            own = np.minimum(np.searchsorted(self.ids, but[some]), len(self.ids) - 1)
-            examples = np.flatnonzero(self.ids[own] == but[some])
-            cosines[examples, own[examples]] = 0
-            for row in cosines:
-                least = np.partition(row, -NEIGHBOURS)[-NEIGHBOURS] if len(row) > NEIGHBOURS else 0
-                at = np.flatnonzero((row >= least - 1e-5) & (row > 0))
+            own = self.by_id[np.minimum(np.searchsorted(self.ids, but[some], sorter=self.by_id), len(self.ids) - 1)]
+            cosines = self._cosines(asked, lengths[some], np.where(self.ids[own] == but[some], own, -1))
+            for row, least in zip(cosines, _least_kept(cosines), strict=True):
+                at = np.flatnonzero((row >= least - ROUNDING) & (row > 0))
                 near = row[at].astype(np.float64).round(5)
-                best = np.lexsort([at, -near])[:NEIGHBOURS]
+                best = np.lexsort([self.ids[at], -near])[:NEIGHBOURS]
                 yield at[best], near[best]
 
-    def _cosines(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _cosines(self, hashes: np.ndarray, lengths: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Cosines by text and example; too small in blocks whose maxima show that they hold none of the nearest."""
         rows, matrix = self.common
+        word_parts, part_starts, part_blocks, part_maxima = self.blocks
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         found = self.words[at] == hashes
         keys, n = np.unique(np.repeat(np.arange(len(lengths)), lengths)[found] * len(self.words) + at[found], return_counts=True)
@@ -125,14 +168,30 @@ class ExampleIndex:
         common = rows[word] >= 0
         asked = np.zeros((len(lengths), len(matrix)), np.float32)
         asked[text[common], rows[word[common]]] = weights[common]
-        cosines = asked @ matrix
+
+        cosines, examples = asked @ matrix, np.flatnonzero(own >= 0)
+
         text, word, weights = text[~common], word[~common], weights[~common]
-        edges = np.searchsorted(text, np.arange(len(lengths) + 1))
-        for i, row in enumerate(cosines):
-            words = word[edges[i] : edges[i + 1]]
-            n = self.starts[words + 1] - self.starts[words]
-            at = _ranges(self.starts[words], n)
-            row += np.bincount(self.examples[at], self.weights[at] * np.repeat(weights[edges[i] : edges[i + 1]], n), len(row))
+        n = word_parts[word + 1] - word_parts[word]
+        part = _ranges(word_parts[word], n)
+        text, weights = np.repeat(text, n), np.repeat(weights, n)
+        shape = len(lengths), matrix.shape[1] // BLOCK
+        cell = text * shape[1] + part_blocks[part]
+        rare = np.bincount(cell, weights * part_maxima[part], shape[0] * shape[1]).reshape(shape)
+        bounds = cosines.reshape(*shape, BLOCK).max(axis=2) + rare
+
+        def read(blocks: np.ndarray) -> None:
+            some = np.flatnonzero(blocks.ravel()[cell])
+            n = part_starts[part[some] + 1] - part_starts[part[some]]
+            at = _ranges(part_starts[part[some]], n)
+            to = np.repeat(text[some] * cosines.shape[1], n) + self.examples[at]
+            cosines[:] += np.bincount(to, self.weights[at] * np.repeat(weights[some], n), cosines.size).reshape(cosines.shape)
+            cosines[examples, own[examples]] = 0
+
+        first = np.zeros(shape, bool)
+        np.put_along_axis(first, np.argpartition(-bounds, min(FIRST_BLOCKS, shape[1]) - 1, axis=1)[:, :FIRST_BLOCKS], True, axis=1)
+        read(first)
+        read(~first & (bounds >= _least_kept(cosines)[:, None] - ROUNDING))
         return cosines
 
 
@@ -175,19 +234,20 @@ def index_examples(examples: DataFrame) -> ExampleIndex:
     return ExampleIndex.build(ids, toxic, lengths, hashes, counts)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", evidence: int = 3) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", evidence: int = 3, most_examples: int = MOST_EXAMPLES) -> DataFrame:
     """(doc_id, score, predicted, nearest) for every document.
 
     ``labels`` (doc_id and a 0/1 column) are the only labels used; null ones
-    are ignored. A text's own label never counts for its score. ``nearest`` lists examples that decided, with cosine and label.
+    are ignored, and of more than ``most_examples`` that many are chosen by hashed id.
+    A text's own label never counts for its score. ``nearest`` lists examples that decided, with cosine and label.
     Texts that share no word with any example, empty and null ones among them,
     have no neighbours: the share of toxic examples is their only vote.
     Without examples of both kinds every score is 0. Document ids must be unique.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     chosen = labels.where(F.col(label).isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("long").alias("toxic"))
-    chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES), "toxicity-examples")
-    examples = stored(texts.join(F.broadcast(chosen), "doc_id"), "toxicity-texts")  # MOST_EXAMPLES rows of two numbers
+    chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples), "toxicity-examples")
+    examples = stored(texts.join(F.broadcast(chosen), "doc_id"), "toxicity-texts")  # most_examples rows of two numbers
     index = index_examples(examples)
     kind = "array<struct<doc_id: long, cosine: double, label: int>>"
     if not 0 < index.toxic.sum() < len(index.ids) or not len(index.words):
@@ -210,7 +270,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
 
     schema = f"doc_id long, vote double, nearest {kind}"
     own = examples.select("doc_id", "text").mapInArrow(votes, schema).select("doc_id", "vote").toArrow().sort_by("doc_id")
-    slope, offset = fit_logistic(own["vote"].to_numpy(), index.toxic)
+    slope, offset = fit_logistic(own["vote"].to_numpy(), index.toxic[index.by_id])
     scored = texts.mapInArrow(votes, schema)
     scored = scored.withColumn("score", 1 / (1 + F.exp(-(slope * (F.col("vote") - 0.5) + offset))))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest")
