@@ -36,7 +36,7 @@ CHANCE, ADDED = 10.0, 3
 #: Words in more than this share of the examples are compared with all of them at once, by a matrix product.
 COMMON = 0.05
 NEIGHBOURS = 15
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 64
 ENTRIES_AT_ONCE = 1 << 19
 #: Examples that share one maximum per word, and blocks read for each text before the others are judged by theirs.
 BLOCK, FIRST_BLOCKS = 64, 8
