@@ -163,6 +163,25 @@ def _gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
         yield _sum_by_key(keys, counts)
 
 
+def _texts_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(documents, word hashes, words per text) of as many texts as a task may hold.
+
+    Each lot sends a row to every partition, so small lots would drown the
+    words of a large corpus, which has many partitions, in rows.
+    """
+    lot, held = [], 0
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy()
+        for first, hashes, lengths in hash_words(batch["text"]):
+            lot.append((ids[first : first + len(lengths)], hashes, lengths))
+            held += len(hashes) + len(lengths)
+            if held >= KEYS_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*lot, strict=True)))
+                lot, held = [], 0
+    if lot:
+        yield tuple(map(np.concatenate, zip(*lot, strict=True)))
+
+
 def _of_kind(table: pa.Table, kind: str) -> pa.Table:
     return table.filter(pa.compute.equal(table["kind"], kind))
 
@@ -411,6 +430,8 @@ def train_model(documents: DataFrame, text: str = "text", most_frequent: int = M
         """For each frequent first word: discounted count, freed count and the frequency of the words seen after it."""
         sums = np.zeros((3, len(counts)))
         for first, n, frequency in pair_counts(batches):
+            if not (first != RARE).any():  # most rows of a large corpus: pairs of rare words
+                continue
             share = discounted(kept, n)
             for i, weight in enumerate((share, n - share, frequency)):
                 sums[i] += np.bincount(first, weight, len(counts))
@@ -456,33 +477,31 @@ def score_texts(documents: DataFrame, model: KatzModel, key: str = "doc_id", tex
         with_backoff = own + model.log_backoff
         own[RARE] = with_backoff[RARE] = 0
         top_gain = model.gain(model.top_keys, model.top_counts)
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for first, hashes, lengths in hash_words(batch["text"]):
-                docs, with_end = ids[first : first + len(lengths)], lengths + 1
-                tokens = lexicon.split_text(hashes, lengths)
-                # Every token is the first of one pair, so its backoff weight counts once.
-                gain = with_backoff[tokens.classes]
-                keys = tokens.keys[tokens.frequent]
-                at, top = _find(model.top_keys, keys)
-                gain[tokens.frequent[top]] += top_gain[at[top]]
-                known = (tokens.classes != RARE) & (lexicon.counts[tokens.classes] > 0)
-                sums = [with_end, per_text(known.astype(np.int64), with_end), per_text(own[tokens.classes], with_end), per_text(gain, with_end)]
-                rows = [{"part": int(docs[0]) % (1 << bits), "kind": "sums", "docs": docs, "sums": np.concatenate(sums)}]
-                owner = np.repeat(np.arange(len(docs)), with_end)
-                keys = keys[~top]
-                for kind, part, of, columns in (
-                    ("ask_pairs", keys >> 2 * ID_BITS - bits, tokens.frequent[~top], {"pairs": keys.astype(np.uint32).view(np.int32)}),
-                    ("ask_near", _word_part(tokens.words, bits), tokens.rare, {"words": tokens.words, "pairs": tokens.sides}),
-                    ("ask_twins", _word_part(tokens.both[:, 0].copy(), bits), tokens.twins, {"words": tokens.both}),
-                ):
-                    order = np.argsort(part.astype(np.uint16) if bits <= 16 else part, kind="stable")
-                    part, of, columns = part[order], owner[of[order]], {c: v[order] for c, v in columns.items()}
-                    for p, s in _split(part):
-                        runs = np.flatnonzero(np.diff(of[s], prepend=-1))
-                        n = np.diff(runs, append=s.stop - s.start)
-                        rows.append({"part": p, "kind": kind, "docs": docs[of[s][runs]], "n": n} | {c: v[s].ravel() for c, v in columns.items()})
-                yield _batch(rows)
+        for docs, hashes, lengths in _texts_at_once(batches):
+            with_end = lengths + 1
+            tokens = lexicon.split_text(hashes, lengths)
+            # Every token is the first of one pair, so its backoff weight counts once.
+            gain = with_backoff[tokens.classes]
+            keys = tokens.keys[tokens.frequent]
+            at, top = _find(model.top_keys, keys)
+            gain[tokens.frequent[top]] += top_gain[at[top]]
+            known = (tokens.classes != RARE) & (lexicon.counts[tokens.classes] > 0)
+            sums = [with_end, per_text(known.astype(np.int64), with_end), per_text(own[tokens.classes], with_end), per_text(gain, with_end)]
+            rows = [{"part": int(docs[0]) % (1 << bits), "kind": "sums", "docs": docs, "sums": np.concatenate(sums)}]
+            owner = np.repeat(np.arange(len(docs)), with_end)
+            keys = keys[~top]
+            for kind, part, of, columns in (
+                ("ask_pairs", keys >> 2 * ID_BITS - bits, tokens.frequent[~top], {"pairs": keys.astype(np.uint32).view(np.int32)}),
+                ("ask_near", _word_part(tokens.words, bits), tokens.rare, {"words": tokens.words, "pairs": tokens.sides}),
+                ("ask_twins", _word_part(tokens.both[:, 0].copy(), bits), tokens.twins, {"words": tokens.both}),
+            ):
+                order = np.argsort(part.astype(np.uint16) if bits <= 16 else part, kind="stable")
+                part, of, columns = part[order], owner[of[order]], {c: v[order] for c, v in columns.items()}
+                for p, s in _split(part):
+                    runs = np.flatnonzero(np.diff(of[s], prepend=-1))
+                    n = np.diff(runs, append=s.stop - s.start)
+                    rows.append({"part": p, "kind": kind, "docs": docs[of[s][runs]], "n": n} | {c: v[s].ravel() for c, v in columns.items()})
+            yield _batch(rows)
 
     def score_part(table: pa.Table) -> pa.Table:
         """Partial sums by document: what came as sums, and the partition's counts looked up for rare words and pairs."""

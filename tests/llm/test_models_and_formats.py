@@ -196,3 +196,9 @@ def test_nearest_examples_equal_a_full_comparison(spark, monkeypatch):
         best = sorted((c for c in every.values() if c > 0), reverse=True)[: toxicity.NEIGHBOURS]
         assert np.allclose(cosines, best, atol=2e-5)
         assert np.allclose([every[i] for i in index.ids[at]], cosines, atol=2e-5)
+
+
+def test_small_batches_are_scored_together():
+    batches = [pa.record_batch({"doc_id": [i, i + 1], "text": ["one two", None]}) for i in (1, 3, 5)]
+    [(docs, hashes, lengths)] = language_model._texts_at_once(iter(batches))
+    assert docs.tolist() == [1, 2, 3, 4, 5, 6] and len(hashes) == 6 and lengths.tolist() == [2, 0] * 3
