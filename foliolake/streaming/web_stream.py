@@ -60,7 +60,7 @@ class WebStreamPaths:
         return f"{self.root}/daily_counts"
 
 
-def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty before the first)."""
     try:
         df = spark.read.schema(schema + ", batch bigint").parquet(path)
@@ -71,7 +71,7 @@ def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> Data
     return df.where(F.col("batch") < batch_id).drop("batch")
 
 
-def _write(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -86,24 +86,24 @@ def first_landings(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, paths: WebStreamPaths) -> None:
     spark = batch.sparkSession
-    seen = _earlier(spark, paths.registry, "source_file string, landed_at timestamp", batch_id)
+    seen = earlier_batches(spark, paths.registry, "source_file string, landed_at timestamp", batch_id)
     firsts = first_landings(batch, seen)
-    _write(firsts, paths.registry, batch_id)
+    write_batch(firsts, paths.registry, batch_id)
     firsts = spark.read.parquet(f"{paths.registry}/batch={batch_id}")
     kept = batch.join(firsts, ["source_file", "landed_at"], "left_semi").dropDuplicates(
         ["source_file", "line_no", "landed_at"]
     )
     parsed = parse_lines(kept)
-    _write(quarantined(parsed), paths.quarantine, batch_id)
+    write_batch(quarantined(parsed), paths.quarantine, batch_id)
     recs = records(parsed, WEB_RECORD, keep=("landed_at",))
-    _write(project_web_curated(recs), paths.curated, batch_id, ("ingestion_date",))
+    write_batch(project_web_curated(recs), paths.curated, batch_id, ("ingestion_date",))
     # Midnight UTC of ingestion_date + LATE_AFTER_DAYS, independent of the session time zone.
     deadline = F.timestamp_seconds((F.unix_date("ingestion_date") + LATE_AFTER_DAYS).cast("bigint") * 86400)
     on_time = F.col("landed_at") < deadline
     counts = recs.where(F.col("ingestion_date").isNotNull()).groupBy("ingestion_date").agg(
         F.count(F.when(on_time, 1)).alias("records"), F.count(F.when(~on_time, 1)).alias("late_records")
     )
-    _write(counts, paths.counts, batch_id)
+    write_batch(counts, paths.counts, batch_id)
 
 
 def run_web_stream(
