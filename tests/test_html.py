@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from foliolake.functions import html as H
+from foliolake.operators import html_extract
 
 LISTING = """
 <body><script>document.write("<article class=product_pod>")</script><section>
@@ -105,3 +108,11 @@ def test_text_below_thousands_of_nested_tags():
 def test_category_is_the_last_link_of_nested_lists():
     page = '<ul class="breadcrumb"><li><ul><li><a>Inner</a></li></ul><a>Outer</a></li></ul><ul><li><a>Menu</a></li></ul>'
     assert H.breadcrumb_category(H.parse_html(page)) == "Outer"
+
+
+def test_parsed_rows_leave_in_small_batches():
+    n = 2 * html_extract.PAGES_AT_ONCE + 1
+    pages = pa.record_batch({"page_id": range(n), "url": ["https://shop.test/page-1.html"] * n, "html": [LISTING] * n})
+    for parse, rows in ((html_extract._listing, 2 * n), (html_extract._detail, n), (html_extract._fields, n), (html_extract._incomplete, n)):
+        sizes = [out.num_rows for out in parse(iter([pages]))]
+        assert len(sizes) == 3 and sum(sizes) == rows
