@@ -43,6 +43,8 @@ LAST_DISCOUNTED = 5
 TOKENS_PER_PART = 1 << 22
 #: Distinct words or pairs that a task gathers before it passes their counts on.
 KEYS_AT_ONCE = 1 << 20
+#: Tokens that a task looks up at once. Each takes some 200 bytes meanwhile, in every task of an executor.
+TOKENS_AT_ONCE = 1 << 18
 
 #: A bijection on pair keys that spreads them evenly over the partitions.
 _KEY_MASK = (1 << 2 * ID_BITS) - 1
@@ -175,7 +177,7 @@ def _texts_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
         for first, hashes, lengths in hash_words(batch["text"]):
             lot.append((ids[first : first + len(lengths)], hashes, lengths))
             held += len(hashes) + len(lengths)
-            if held >= KEYS_AT_ONCE:
+            if held >= TOKENS_AT_ONCE:
                 yield tuple(map(np.concatenate, zip(*lot, strict=True)))
                 lot, held = [], 0
     if lot:

@@ -202,3 +202,9 @@ def test_small_batches_are_scored_together():
     batches = [pa.record_batch({"doc_id": [i, i + 1], "text": ["one two", None]}) for i in (1, 3, 5)]
     [(docs, hashes, lengths)] = language_model._texts_at_once(iter(batches))
     assert docs.tolist() == [1, 2, 3, 4, 5, 6] and len(hashes) == 6 and lengths.tolist() == [2, 0] * 3
+
+
+def test_a_task_looks_up_a_limited_number_of_tokens_at_once():
+    batches = [pa.record_batch({"doc_id": [i], "text": ["word " * 100_000]}) for i in range(6)]
+    lots = list(language_model._texts_at_once(iter(batches)))
+    assert [docs.tolist() for docs, _, _ in lots] == [[0, 1, 2], [3, 4, 5]]
