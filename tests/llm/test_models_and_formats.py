@@ -208,3 +208,12 @@ def test_a_task_looks_up_a_limited_number_of_tokens_at_once():
     batches = [pa.record_batch({"doc_id": [i], "text": ["word " * 100_000]}) for i in range(6)]
     lots = list(language_model._texts_at_once(iter(batches)))
     assert [docs.tolist() for docs, _, _ in lots] == [[0, 1, 2], [3, 4, 5]]
+
+
+def test_only_common_words_have_their_maxima_by_block():
+    # 100 made-up examples: one word in all of them, and one of its own in each.
+    hashes = np.stack([np.full(100, 7), np.arange(100) + 1000], axis=1).ravel().astype(np.uint64)
+    index = toxicity.ExampleIndex.build(np.arange(100), np.arange(100) % 2.0, np.full(100, 2), hashes, np.ones(200, np.int32))
+    rows, weights, maxima = index.common
+    assert np.flatnonzero(rows >= 0).tolist() == [0] and weights.shape == (2, 1, toxicity.BLOCK) and maxima.shape == (1, 2)
+    assert np.allclose(maxima, weights.max(axis=2).T)
