@@ -187,3 +187,12 @@ def test_pages_count_whatever_their_urls_end_in(spark, tmp_path):
     assert [(r["upc"], r["category"], r["price_incl_tax_gbp"]) for r in got] == [("u1", "Cat 1", round(item["price"] + 0.01, 2))]
     assert crawl.web_extract_quarantine(spark, folder).count() == 0
     assert crawl.parse_listing_pages(spark, folder).count() == 0
+
+
+def test_a_search_round_sends_no_pages_through_the_driver(spark):
+    # Made-up links: a leads to b and back to itself, b was not reached yet.
+    edges = spark.createDataFrame([("a", "b", 1), ("a", "a", 1), ("b", "c", 1)], "src string, dst string, crawl_date int")
+    reached = spark.createDataFrame([("a", 1)], "url string, crawl_date int")
+    step = crawl.next_pages(reached, edges, reached)
+    assert [tuple(r) for r in step.collect()] == [("b", 1)]
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
