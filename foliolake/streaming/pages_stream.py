@@ -22,8 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.plans.crawl import Crawl, parse_detail, parse_site_listing, usable
+from foliolake.plans.crawl import Crawl
 from foliolake.schemas import CRAWLED_PAGES, WEB_RECORD
+from foliolake.workspace import cut_lineage, spread
 
 
 @dataclass(frozen=True)
@@ -66,14 +67,11 @@ def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, sites: DataFrame, paths: PagesStreamPaths) -> None:
     spark = batch.sparkSession
-    meta = batch.select(
-        *[c for c in CRAWLED_PAGES.fieldNames() if c != "html"],
-        F.when(F.col("html").isNotNull(), F.lit("")).alias("html"),
-    )
-    meta.write.mode("overwrite").parquet(f"{paths.meta}/batch={batch_id}")
-    good = batch.where(usable(batch))
-    parse_site_listing(good, sites).write.mode("overwrite").parquet(f"{paths.listing}/batch={batch_id}")
-    parse_detail(good).write.mode("overwrite").parquet(f"{paths.detail}/batch={batch_id}")
+    # Hours differ in fetches, so pages are dealt anew; each is then parsed once for both its items and its fields.
+    parsed = Crawl(sites, spread(batch, "page_id")).parsed()
+    parsed.pages.select(*CRAWLED_PAGES.fieldNames()).write.mode("overwrite").parquet(f"{paths.meta}/batch={batch_id}")
+    parsed.listing_items.write.mode("overwrite").parquet(f"{paths.listing}/batch={batch_id}")
+    parsed.detail_fields.write.mode("overwrite").parquet(f"{paths.detail}/batch={batch_id}")
 
     days = [r[0] for r in spark.read.parquet(f"{paths.meta}/batch={batch_id}").select("crawl_date").distinct().collect()]
     if not days:
@@ -85,8 +83,9 @@ def process_batch(batch: DataFrame, batch_id: int, sites: DataFrame, paths: Page
         listing_items=_upto(spark, paths.listing, batch_id).where(in_days),
         detail_fields=_upto(spark, paths.detail, batch_id),
     )
-    records = crawl.extracted.select(*WEB_RECORD.fieldNames())
-    quarantine = crawl.extract_quarantine()
+    # Built once for all days, which are then replaced one by one: a day may have lost its last row.
+    records = cut_lineage(crawl.extracted.select(*WEB_RECORD.fieldNames()))
+    quarantine = cut_lineage(crawl.extract_quarantine())
     for day in days:
         d = day.isoformat()
         records.where(F.col("ingestion_date") == F.lit(day)).drop("ingestion_date").write.mode("overwrite").parquet(

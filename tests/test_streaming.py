@@ -66,6 +66,17 @@ def test_web_stream_restart_equals_single_run(spark, work_dir):
         assert [r["line_no"] for r in web_stream.stream_quarantine(spark, f"{root}/state").collect()] == [3]
 
 
+def test_pages_stream_parses_each_page_once(spark, shop, work_dir, monkeypatch):
+    folder, _ = shop
+    parse, parsed = crawl.extract_page_fields, []
+    monkeypatch.setattr(crawl, "extract_page_fields", lambda pages: parsed.append(pages) or parse(pages))
+    monkeypatch.setattr(crawl, "extract_listing_items", None)
+    monkeypatch.setattr(crawl, "extract_detail_fields", None)
+    sites = spark.read.parquet(f"{folder}/catalog_sites.parquet")
+    pages_stream.process_batch(spark.read.parquet(f"{folder}/crawled_pages.parquet"), 0, sites, pages_stream.PagesStreamPaths(work_dir))
+    assert len(parsed) == 1
+
+
 def test_pages_stream_equals_batch_crawl(spark, shop, work_dir):
     folder, _ = shop
     pages = spark.read.parquet(f"{folder}/crawled_pages.parquet").orderBy("fetched_at", "page_id").collect()
