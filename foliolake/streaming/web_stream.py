@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foliolake.operators.json_lines import parse_lines, quarantined, records
+from foliolake.operators.json_lines import field, parse_lines, quarantined
 from foliolake.plans.web import project_web_curated
 from foliolake.schemas import CURATED, WEB_BRONZE_LINES, WEB_RECORD
+from foliolake.workspace import spread
 
 LATE_AFTER_DAYS = 3
 
@@ -93,17 +94,23 @@ def process_batch(batch: DataFrame, batch_id: int, paths: WebStreamPaths) -> Non
     kept = batch.join(firsts, ["source_file", "landed_at"], "left_semi").dropDuplicates(
         ["source_file", "line_no", "landed_at"]
     )
-    parsed = parse_lines(kept)
-    _write(quarantined(parsed), paths.quarantine, batch_id)
-    recs = records(parsed, WEB_RECORD, keep=("landed_at",))
-    _write(project_web_curated(recs), paths.curated, batch_id, ("ingestion_date",))
-    # Midnight UTC of ingestion_date + LATE_AFTER_DAYS, independent of the session time zone.
-    deadline = F.timestamp_seconds((F.unix_date("ingestion_date") + LATE_AFTER_DAYS).cast("bigint") * 86400)
-    on_time = F.col("landed_at") < deadline
-    counts = recs.where(F.col("ingestion_date").isNotNull()).groupBy("ingestion_date").agg(
-        F.count(F.when(on_time, 1)).alias("records"), F.count(F.when(~on_time, 1)).alias("late_records")
-    )
-    _write(counts, paths.counts, batch_id)
+    # Parsing costs far more than writing: all three outputs come from one pass over the lines.
+    parsed = parse_lines(spread(kept, "source_file", "line_no"))
+    fields = [field(F.col("_obj"), f.name, f.dataType).alias(f.name) for f in WEB_RECORD.fields]
+    lines = parsed.select("source_file", "line_no", "landed_at", "value", "_reason", *fields).persist()
+    try:
+        _write(quarantined(lines), paths.quarantine, batch_id)
+        recs = lines.where(F.col("_reason").isNull()).select("landed_at", *WEB_RECORD.fieldNames())
+        _write(project_web_curated(recs), paths.curated, batch_id, ("ingestion_date",))
+        # Midnight UTC of ingestion_date + LATE_AFTER_DAYS, independent of the session time zone.
+        deadline = F.timestamp_seconds((F.unix_date("ingestion_date") + LATE_AFTER_DAYS).cast("bigint") * 86400)
+        on_time = F.col("landed_at") < deadline
+        counts = recs.where(F.col("ingestion_date").isNotNull()).groupBy("ingestion_date").agg(
+            F.count(F.when(on_time, 1)).alias("records"), F.count(F.when(~on_time, 1)).alias("late_records")
+        )
+        _write(counts, paths.counts, batch_id)
+    finally:
+        lines.unpersist()
 
 
 def run_web_stream(

@@ -66,6 +66,19 @@ def test_web_stream_restart_equals_single_run(spark, work_dir):
         assert [r["line_no"] for r in web_stream.stream_quarantine(spark, f"{root}/state").collect()] == [3]
 
 
+def test_web_stream_outputs_share_one_parse(spark, work_dir, monkeypatch):
+    _land_web(f"{work_dir}/landing", list(enumerate(web_landings()[:1])))
+    plans, write = {}, web_stream._write
+
+    def noted(df, path, *rest):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *rest)
+
+    monkeypatch.setattr(web_stream, "_write", noted)
+    web_stream.run_web_stream(spark, f"{work_dir}/landing/*/*.parquet", f"{work_dir}/state")
+    assert all("InMemoryTableScan" in plans[name] for name in ("quarantine", "curated", "daily_counts"))
+
+
 def test_pages_stream_parses_each_page_once(spark, shop, work_dir, monkeypatch):
     folder, _ = shop
     parse, parsed = crawl.extract_page_fields, []
