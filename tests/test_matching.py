@@ -10,6 +10,7 @@ from foliolake.functions import trigram_set
 from foliolake.functions.text import normalize_title_text
 from foliolake.operators.components import connected_components
 from foliolake.operators.similarity import candidate_probability, jaccard_join, minhash_join
+from foliolake.plans.matching import _title_sets
 
 WORDS = ["the", "ghost", "river", "salt", "atlas", "moth", "crow", "tide", "ember", "glass"]
 
@@ -71,3 +72,10 @@ def test_connected_components_label_with_smallest_id(spark):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "e"), ("f", "g")], "src string, dst string")
     got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "b", "f": "f", "g": "f"}
+
+
+def test_few_titles_are_dealt_to_all_partitions(spark):
+    named = spark.createDataFrame([(t,) for t in titles(6, 300)], "norm_title string")
+    sets = _title_sets(named)
+    assert sets.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sets.select("id").distinct().count() == named.distinct().count()
