@@ -14,6 +14,7 @@ from foliolake.schemas import SOURCE_CSV_HEADERS
 from foliolake.sinks.files import CSV_WRITE_OPTIONS, replace_json_days, write_bronze_csv, write_bronze_json, write_partitioned_csv
 from foliolake.sources.files import read_bronze_csv, read_bronze_json_lines
 from foliolake.sources.sql import StoredSource
+from foliolake.workspace import few_listing_tasks
 
 COLS = ["isbn", "book_title", "publisher"]
 # Made-up rows with quotes, commas, newlines, spaces, NULLs, '' and leading zeros.
@@ -96,6 +97,24 @@ def test_partitioned_csv_names(spark, work_dir):
     assert len(files) == 1
 
 
+def test_partitioned_csv_directories_are_dealt_to_many_tasks(spark, work_dir):
+    df = spark.range(40).select(F.lit(D1).alias("ingestion_date"), F.concat(F.lit("p"), "id").alias("publisher"), "id")
+    write_partitioned_csv(df, work_dir, ["ingestion_date", "publisher"])
+    files = glob.glob(f"{work_dir}/*/*/part-*.csv")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_folders_are_listed_in_few_tasks(spark, work_dir):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.range(50).select("id", F.col("id").alias("k")).write.partitionBy("k").parquet(f"{work_dir}/t")
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(setting)) <= 4 * spark.sparkContext.defaultParallelism
+        back = spark.read.parquet(f"{work_dir}/t")
+    assert (back.count(), spark.conf.get(setting)) == (50, before)
+
+
 def test_stored_source_joins_and_replaces(spark, work_dir):
     source = StoredSource(work_dir)
     meta = spark.createDataFrame([(str(i), "P" if i % 2 else None) for i in range(100)] + [(None, "P")], "isbn string, publisher string")
