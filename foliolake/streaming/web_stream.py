@@ -100,8 +100,11 @@ def process_batch(batch: DataFrame, batch_id: int, paths: WebStreamPaths) -> Non
     lines = parsed.select("source_file", "line_no", "landed_at", "value", "_reason", *fields).persist()
     try:
         _write(quarantined(lines), paths.quarantine, batch_id)
-        recs = lines.where(F.col("_reason").isNull()).select("landed_at", *WEB_RECORD.fieldNames())
-        _write(project_web_curated(recs), paths.curated, batch_id, ("ingestion_date",))
+        recs = lines.where(F.col("_reason").isNull()).select("line_no", "landed_at", *WEB_RECORD.fieldNames())
+        # A task writes a file for every day it holds, and files take longer to make than to fill:
+        # each day goes to as many tasks as there are cores, not to all partitions.
+        by_day = recs.repartition("ingestion_date", F.col("line_no") % spark.sparkContext.defaultParallelism)
+        _write(project_web_curated(by_day), paths.curated, batch_id, ("ingestion_date",))
         # Midnight UTC of ingestion_date + LATE_AFTER_DAYS, independent of the session time zone.
         deadline = F.timestamp_seconds((F.unix_date("ingestion_date") + LATE_AFTER_DAYS).cast("bigint") * 86400)
         on_time = F.col("landed_at") < deadline

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow as pa
@@ -79,6 +80,17 @@ def test_web_stream_outputs_share_one_parse(spark, work_dir, monkeypatch):
     assert all("InMemoryTableScan" in plans[name] for name in ("quarantine", "curated", "daily_counts"))
 
 
+def test_web_stream_writes_few_files_per_day(spark, work_dir):
+    """A made-up day of 200 records isn't cut into a file for every shuffle partition."""
+    when = dt.datetime(2026, 4, 10, 3, 0, tzinfo=dt.timezone.utc)
+    lines = [("a", n, f'{{"title": "p{n}", "upc": "p{n}", "ingestion_date": "2026-04-10"}}') for n in range(200)]
+    _land_web(f"{work_dir}/landing", [(0, (when, lines))])
+    web_stream.run_web_stream(spark, f"{work_dir}/landing/*/*.parquet", f"{work_dir}/state")
+    files = glob.glob(f"{work_dir}/state/curated/batch=0/ingestion_date=2026-04-10/*.parquet")
+    assert 1 <= len(files) <= spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert web_stream.stream_curated(spark, f"{work_dir}/state").select("upc").distinct().count() == 200
+
+
 def test_pages_stream_parses_each_page_once(spark, shop, work_dir, monkeypatch):
     folder, _ = shop
     parse, parsed = crawl.extract_page_fields, []
